@@ -120,16 +120,25 @@ def _order_reason():
     )
 
 
-def order_records(changes: DataFrame) -> DataFrame:
-    """Typed, phone-masked orders, one per id (greatest (seq, row_pos) wins)."""
-    raw = _order_fields(topic_images(changes, ORDER_INFO)).where(_order_reason().isNull())
-    typed = (
+def typed_orders(imgs: DataFrame) -> DataFrame:
+    """Valid order after-images with typed amount, masked phone, creation date and hour."""
+    raw = _order_fields(imgs).where(_order_reason().isNull())
+    return (
         raw.withColumn("total_amount", C.to_amount("total_amount"))
         .withColumn("consignee_tel", C.mask_phone("consignee_tel"))
         .withColumn("create_date", C.text_date("create_time"))
         .withColumn("create_hour", C.text_hour("create_time"))
     )
-    return _latest_by_id(typed).select(*ORDER_RECORD_COLUMNS)
+
+
+def order_records_from_images(imgs: DataFrame) -> DataFrame:
+    """One typed order per id from order after-images (greatest (seq, row_pos) wins)."""
+    return _latest_by_id(typed_orders(imgs)).select(*ORDER_RECORD_COLUMNS)
+
+
+def order_records(changes: DataFrame) -> DataFrame:
+    """Typed, phone-masked orders, one per id (greatest (seq, row_pos) wins)."""
+    return order_records_from_images(topic_images(changes, ORDER_INFO))
 
 
 def order_rejects(changes: DataFrame) -> DataFrame:
@@ -147,11 +156,16 @@ def _line_fields(imgs: DataFrame) -> DataFrame:
     return imgs.select("seq", "row_pos", "arrival_ts", *cols)
 
 
+def typed_lines(imgs: DataFrame) -> DataFrame:
+    """Order-line after-images with id and order id, price and quantity typed."""
+    raw = _line_fields(imgs).where(F.col("id").isNotNull() & F.col("order_id").isNotNull())
+    return raw.withColumn("order_price", C.to_amount("order_price")).withColumn("sku_num", C.to_int("sku_num"))
+
+
 def order_line_records(changes: DataFrame) -> DataFrame:
     """Typed order lines, one per line id (greatest (seq, row_pos) wins)."""
-    raw = _line_fields(topic_images(changes, ORDER_DETAIL)).where(F.col("id").isNotNull() & F.col("order_id").isNotNull())
-    typed = raw.withColumn("order_price", C.to_amount("order_price")).withColumn("sku_num", C.to_int("sku_num"))
-    return _latest_by_id(typed).select(*ORDER_LINE_COLUMNS)
+    lines = typed_lines(topic_images(changes, ORDER_DETAIL))
+    return _latest_by_id(lines).select(*ORDER_LINE_COLUMNS)
 
 
 def order_line_rejects(changes: DataFrame) -> DataFrame:
@@ -170,10 +184,14 @@ def _user_fields(imgs: DataFrame) -> DataFrame:
     return imgs.select("seq", "row_pos", "arrival_ts", *cols)
 
 
+def user_records_from_images(imgs: DataFrame) -> DataFrame:
+    """Five-field user records of after-images with an id."""
+    return _user_fields(imgs).where(F.col("id").isNotNull()).select(*USER_RECORD_COLUMNS)
+
+
 def user_change_records(changes: DataFrame) -> DataFrame:
     """Five-field user records of every insert and update, one per (seq, row_pos)."""
-    raw = _user_fields(topic_images(changes, USER_INFO)).where(F.col("id").isNotNull())
-    return raw.select(*USER_RECORD_COLUMNS).dropDuplicates(["seq", "row_pos"])
+    return user_records_from_images(topic_images(changes, USER_INFO)).dropDuplicates(["seq", "row_pos"])
 
 
 def user_rejects(changes: DataFrame) -> DataFrame:
