@@ -23,10 +23,13 @@ EVENT = "event"
 def one_per_seq(df: DataFrame) -> DataFrame:
     """Collapse redelivered copies: rows equal in ``seq`` are one message.
 
-    Planned as a hash aggregate on ``seq`` with map-side partial
-    aggregation, after the parse has narrowed the rows to the needed fields.
+    Copies are equal in every column, and so are the rows parsed from them,
+    so a whole-row ``distinct`` removes them. It is planned as a hash
+    aggregate with map-side partial aggregation and no aggregation buffers,
+    after the parse has narrowed the rows to the needed fields (a
+    ``dropDuplicates(["seq"])`` would need a sort-based ``first`` per column).
     """
-    return df.dropDuplicates(["seq"])
+    return df.distinct()
 
 
 def with_stamp(logs: DataFrame) -> DataFrame:

@@ -31,7 +31,26 @@ def input_path(base: str, name: str) -> str:
 def read_input(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one raw input table with its declared columns."""
     df = spark.read.parquet(input_path(base, name))
-    return df.select(*INPUT_COLUMNS[name])
+    df = df.select(*INPUT_COLUMNS[name])
+    return balanced(df) if name in BALANCED_INPUTS else df
+
+
+# Inputs whose rows carry text that every job parses; they are spread over
+# all cores when the files give fewer splits than that.
+BALANCED_INPUTS = {"app_logs", "db_changes"}
+
+
+def balanced(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over at least ``min_partitions`` tasks (default: the cluster's cores).
+
+    A large input already yields one split per Parquet row group and is
+    returned unchanged; a table stored as a few big row groups would
+    otherwise be parsed by a few tasks while the other cores idle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
 
 
 def app_logs(spark: SparkSession, base: str) -> DataFrame:
