@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from storepulse import schemas
 from storepulse.functions import columns as C
-from storepulse.operators import activity, alerts, approx, changes, graph, logs, revenue, sales, search
+from storepulse.operators import activity, alerts, approx, changes, graph, logs, models, revenue, sales, search
 from storepulse.plans import reports
 from storepulse.sources import sinks, tables
 
@@ -429,3 +429,26 @@ def keyword_hit_rates(spark: SparkSession, base: str) -> DataFrame:
     req = tables.api_requests(spark, base)
     answers = reports.search_request_answers(_sales(spark, base), req)
     return reports.keyword_hit_rates(req, answers)
+
+
+# -------------------------------------------------------------------- models
+
+
+def device_behavior_clusters(spark: SparkSession, base: str, k: int = 4) -> DataFrame:
+    """K-means clusters of device activity profiles; farms and bots gather in the top farm_score cluster."""
+    app = tables.app_logs(spark, base)
+    return models.device_behavior_clusters(logs.startup_records(app), logs.event_records(app), k=k)
+
+
+def coupon_abuse_classifier(spark: SparkSession, base: str) -> DataFrame:
+    """Abuse score of device windows, trained on later alerts, with held-out AUC."""
+    app = tables.app_logs(spark, base)
+    ev = logs.event_records(app)
+    found = alerts.throttle_alerts(alerts.qualifying_windows(ev))
+    return models.coupon_abuse_classifier(ev, found)
+
+
+def gmv_hourly_forecast(spark: SparkSession, base: str, days: int = 7) -> DataFrame:
+    """Next-day hourly order value from the mean of the same hour over the last days."""
+    hourly = reports.hourly_kpis(_startups(spark, base), _orders(spark, base))
+    return models.gmv_hourly_forecast(hourly, days)
