@@ -157,6 +157,21 @@ def log_ingest(logs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return routed, rejects
 
 
+QUARANTINE = "quarantine"
+
+
+def stamped_messages(logs: DataFrame) -> DataFrame:
+    """All messages, one per ``seq``, routed to ``startup``, ``event`` or ``quarantine``.
+
+    Bodies that are not JSON objects go to the quarantine (dead-letter)
+    topic with a null ``value``, so one pass and one write publish both the
+    routed messages and the rejects.
+    """
+    s = stamp_and_route(logs)
+    topic = F.when(F.col("is_object"), F.col("topic")).otherwise(F.lit(QUARANTINE))
+    return one_per_seq(s.select("seq", topic.alias("topic"), "value", "received_at", "log_date"))
+
+
 def read_startup_topic(values: DataFrame) -> DataFrame:
     """Bind published startup messages (``value`` JSON text) with the topic schema."""
     rec = F.from_json("value", schemas.STARTUP_TOPIC)

@@ -30,15 +30,13 @@ KEYWORD = "old"
 
 def log_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Stamp and route every app log; archive it by day and publish it to its topic."""
-    routed, rejects = logs.log_ingest(tables.app_logs(spark, base))
-    sinks.checkpoint_root(spark)
-    routed = routed.checkpoint(eager=True)
-    sinks.archive_text(routed, sinks.table_location(spark, base, "log_archive"), "value", "log_date")
+    msgs = logs.stamped_messages(tables.app_logs(spark, base))
     topics_path = sinks.table_location(spark, base, "log_topics")
-    sinks.publish_topics(routed.select("seq", "value", "received_at", "log_date", "topic"), topics_path, fmt="parquet")
-    sinks.overwrite_table(spark, rejects, sinks.table_location(spark, base, "log_rejects"), "dt")
-    out = sinks.read_table(spark, topics_path)
-    return out.select("seq", "topic", "value", "received_at", "log_date")
+    sinks.publish_topics(msgs.select("seq", "value", "received_at", "log_date", "topic"), topics_path, fmt="parquet")
+    published = sinks.read_table(spark, topics_path)
+    routed = published.where(F.col("topic") != logs.QUARANTINE)
+    sinks.archive_text(routed, sinks.table_location(spark, base, "log_archive"), "value", "log_date")
+    return routed.select("seq", "topic", "value", "received_at", "log_date")
 
 
 def startup_records(spark: SparkSession, base: str) -> DataFrame:
