@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storepulse import schemas
 from storepulse.functions import columns as C
@@ -24,6 +25,56 @@ DAY = "2024-05-07"
 AS_OF = "2024-05-15"
 KEYWORD = "old"
 
+# Raw inputs each maintained table is built from, and its stored schema.
+_STORED = {
+    "daily_active_devices": (
+        ["app_logs"],
+        "log_date date, mid string, uid string, appid string, area string, os string, ch string, type string, "
+        "vs string, ts bigint, log_hour string, seq bigint",
+    ),
+    "order_table": (
+        ["db_changes"],
+        ", ".join(f"{c} string" if c != "total_amount" else "total_amount double" for c in schemas.ORDER_TEXT_COLUMNS)
+        + ", create_date date, create_hour string, seq bigint, arrival_ts timestamp",
+    ),
+    "coupon_alerts": (
+        ["app_logs"],
+        "alert_id string, mid string, uids array<string>, item_ids array<string>, events array<string>, ts bigint, dt date",
+    ),
+}
+
+
+def _stored_path(spark: SparkSession, base: str, name: str) -> str:
+    sources, _ = _STORED[name]
+    return sinks.table_location(spark, base, name, [tables.input_path(base, s) for s in sources])
+
+
+def _stored(spark: SparkSession, base: str, name: str, build) -> DataFrame:
+    """A maintained table as stored for the current inputs; built first when missing.
+
+    Reports read the maintained tables the way the dashboard does, so a
+    dated question prunes to one partition instead of re-parsing raw input.
+    """
+    path = _stored_path(spark, base, name)
+    if not sinks.is_complete(spark, path):
+        return build(spark, base)
+    return sinks.read_table(spark, path, T.StructType.fromDDL(_STORED[name][1]))
+
+
+def dau_table(spark: SparkSession, base: str) -> DataFrame:
+    """The daily-active table (first startup per device and day)."""
+    return _stored(spark, base, "daily_active_devices", daily_active_devices)
+
+
+def order_table_df(spark: SparkSession, base: str) -> DataFrame:
+    """The order table (one typed order per id)."""
+    return _stored(spark, base, "order_table", order_table)
+
+
+def alert_table(spark: SparkSession, base: str) -> DataFrame:
+    """The stored coupon alerts (one per device and minute)."""
+    return _stored(spark, base, "coupon_alerts", coupon_alerts)
+
 
 # ---------------------------------------------------------------- log ingest
 
@@ -109,39 +160,29 @@ def change_feed_lag(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------------------ activity
 
 
-def _startups(spark, base):
-    return logs.startups(tables.app_logs(spark, base))
-
-
-def _events(spark, base):
-    return logs.events(tables.app_logs(spark, base))
-
-
 def daily_active_devices(spark: SparkSession, base: str) -> DataFrame:
     """Maintain the daily-active table: first startup per device and day, upserted."""
     app = tables.app_logs(spark, base)
     first = activity.first_startups(logs.startups(app)).select(*activity.DAU_COLUMNS)
     sinks.overwrite_table(spark, logs.startup_rejects(app), sinks.table_location(spark, base, "startup_rejects"), "dt")
-    path = sinks.table_location(spark, base, "daily_active_devices")
+    path = _stored_path(spark, base, "daily_active_devices")
     return sinks.upsert_partitions(spark, first, path, ["log_date", "mid"], "log_date", [F.col("ts"), F.col("seq")], latest=False)
 
 
 def seen_devices(spark: SparkSession, base: str) -> DataFrame:
-    return activity.seen_devices(_startups(spark, base))
+    return activity.seen_devices(dau_table(spark, base))
 
 
 def dau_total(spark: SparkSession, base: str, day: str = DAY) -> DataFrame:
-    app = tables.app_logs(spark, base).where(activity.received_on(day))
-    return activity.dau_total(logs.startups(app), day)
+    return activity.dau_total(dau_table(spark, base), day)
 
 
 def dau_hourly(spark: SparkSession, base: str, day: str = DAY) -> DataFrame:
-    app = tables.app_logs(spark, base).where(activity.received_on(day))
-    return activity.dau_hourly(logs.startups(app), day)
+    return activity.dau_hourly(dau_table(spark, base), day)
 
 
 def new_devices(spark: SparkSession, base: str) -> DataFrame:
-    return activity.new_devices(_startups(spark, base))
+    return activity.new_devices(dau_table(spark, base))
 
 
 def dedup_stage_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -150,11 +191,11 @@ def dedup_stage_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dau_by_segment(spark: SparkSession, base: str) -> DataFrame:
-    return activity.dau_by_segment(activity.first_startups(_startups(spark, base)))
+    return activity.dau_by_segment(activity.first_startups(dau_table(spark, base)))
 
 
 def device_retention(spark: SparkSession, base: str) -> DataFrame:
-    return activity.device_retention(_startups(spark, base))
+    return activity.device_retention(dau_table(spark, base))
 
 
 def device_sessions(spark: SparkSession, base: str) -> DataFrame:
@@ -181,7 +222,7 @@ def accounts_per_device_daily(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_daily_devices(spark: SparkSession, base: str) -> DataFrame:
-    return approx.approx_daily_devices(_startups(spark, base))
+    return approx.approx_daily_devices(dau_table(spark, base))
 
 
 def approx_hourly_accounts_by_area(spark: SparkSession, base: str) -> DataFrame:
@@ -200,25 +241,21 @@ def qualifying_windows(spark: SparkSession, base: str) -> DataFrame:
     return alerts.qualifying_windows(logs.event_records(tables.app_logs(spark, base)))
 
 
-def _alerts(spark, base):
-    return alerts.throttle_alerts(alerts.qualifying_windows(logs.event_records(tables.app_logs(spark, base))))
-
-
 def coupon_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Detect coupon abuse and upsert alerts by id into the alert table."""
     app = tables.app_logs(spark, base)
     found = alerts.throttle_alerts(alerts.qualifying_windows(logs.event_records(app))).select(*schemas.ALERT_COLUMNS)
     sinks.overwrite_table(spark, logs.event_rejects(app), sinks.table_location(spark, base, "event_rejects"), "dt")
-    path = sinks.table_location(spark, base, "coupon_alerts")
+    path = _stored_path(spark, base, "coupon_alerts")
     return sinks.upsert_partitions(spark, found, path, ["alert_id"], "dt", [F.col("ts")])
 
 
 def alert_summary_daily(spark: SparkSession, base: str) -> DataFrame:
-    return alerts.alert_summary_daily(_alerts(spark, base))
+    return alerts.alert_summary_daily(alert_table(spark, base))
 
 
 def top_alert_devices(spark: SparkSession, base: str) -> DataFrame:
-    return alerts.top_alert_devices(_alerts(spark, base))
+    return alerts.top_alert_devices(alert_table(spark, base))
 
 
 def coupon_item_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -236,52 +273,48 @@ def account_device_rings(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------------------- revenue
 
 
-def _orders(spark, base):
-    return changes.order_records(tables.db_changes(spark, base))
-
-
 def order_table(spark: SparkSession, base: str) -> DataFrame:
     """Maintain the order table: upsert orders by id into creation-day partitions."""
     ch = tables.db_changes(spark, base)
     sinks.overwrite_table(spark, changes.order_rejects(ch), sinks.table_location(spark, base, "order_rejects"), "dt")
-    path = sinks.table_location(spark, base, "order_table")
+    path = _stored_path(spark, base, "order_table")
     return sinks.upsert_partitions(spark, changes.order_records(ch), path, ["id"], "create_date", [F.col("seq")])
 
 
 def gmv_total(spark: SparkSession, base: str, day: str = DAY) -> DataFrame:
-    return revenue.gmv_total(_orders(spark, base), day)
+    return revenue.gmv_total(order_table_df(spark, base), day)
 
 
 def gmv_hourly(spark: SparkSession, base: str, day: str = DAY) -> DataFrame:
-    return revenue.gmv_hourly(_orders(spark, base), day)
+    return revenue.gmv_hourly(order_table_df(spark, base), day)
 
 
 def sales_by_province(spark: SparkSession, base: str) -> DataFrame:
-    return revenue.sales_by_province(_orders(spark, base), tables.provinces(spark, base))
+    return revenue.sales_by_province(order_table_df(spark, base), tables.provinces(spark, base))
 
 
 def approx_order_amount_quantiles(spark: SparkSession, base: str) -> DataFrame:
-    return revenue.order_amount_quantiles(_orders(spark, base))
+    return revenue.order_amount_quantiles(order_table_df(spark, base))
 
 
 def daily_kpis(spark: SparkSession, base: str) -> DataFrame:
-    return reports.daily_kpis(_startups(spark, base), _orders(spark, base))
+    return reports.daily_kpis(dau_table(spark, base), order_table_df(spark, base))
 
 
 def hourly_kpis(spark: SparkSession, base: str) -> DataFrame:
-    return reports.hourly_kpis(_startups(spark, base), _orders(spark, base))
+    return reports.hourly_kpis(dau_table(spark, base), order_table_df(spark, base))
 
 
 def realtime_total(spark: SparkSession, base: str, day: str = DAY) -> DataFrame:
-    return reports.realtime_total(_startups(spark, base), _orders(spark, base), day)
+    return reports.realtime_total(dau_table(spark, base), order_table_df(spark, base), day)
 
 
 def realtime_hours(spark: SparkSession, base: str, metric: str = "dau", day: str = DAY) -> DataFrame:
-    return reports.realtime_hours(_startups(spark, base), _orders(spark, base), metric, day)
+    return reports.realtime_hours(dau_table(spark, base), order_table_df(spark, base), metric, day)
 
 
 def dashboard_request_answers(spark: SparkSession, base: str) -> DataFrame:
-    return reports.dashboard_request_answers(_startups(spark, base), _orders(spark, base), tables.api_requests(spark, base))
+    return reports.dashboard_request_answers(dau_table(spark, base), order_table_df(spark, base), tables.api_requests(spark, base))
 
 
 # --------------------------------------------------------------------- sales
@@ -323,11 +356,34 @@ def _sales(spark, base, as_of=AS_OF, bound_s=sales.JOIN_BOUND_S):
     return sales.sale_detail(changes.order_records(ch), changes.order_line_records(ch), _resolved(spark, base), as_of, bound_s)
 
 
+def _sale_table_path(spark, base):
+    sources = [tables.input_path(base, "db_changes"), tables.input_path(base, "user_snapshot")]
+    return sinks.table_location(spark, base, "sale_detail", sources)
+
+
 def sale_detail(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
     """Maintain the sale table: joined, enriched lines upserted by line id into day partitions."""
     rows = _sales(spark, base, as_of).select(*schemas.SALE_DETAIL_COLUMNS)
-    path = sinks.table_location(spark, base, "sale_detail")
-    return sinks.upsert_partitions(spark, rows, path, ["order_detail_id"], "dt", [])
+    return sinks.upsert_partitions(spark, rows, _sale_table_path(spark, base), ["order_detail_id"], "dt", [])
+
+
+def sale_table(spark: SparkSession, base: str) -> DataFrame:
+    """The stored sale table for the inputs under ``base``, built first if it is missing.
+
+    Searches read it the way a search service reads its index: a day filter
+    prunes the scan to that day's partition instead of re-running the joins.
+    """
+    path = _sale_table_path(spark, base)
+    if not sinks.is_complete(spark, path):
+        return sale_detail(spark, base)
+    return sinks.read_table(spark, path, T.StructType.fromDDL(_SALE_DDL))
+
+
+_SALE_DDL = (
+    "order_detail_id string, order_id string, order_status string, create_time timestamp, user_id string, "
+    "sku_id string, user_gender string, user_age int, user_level string, sku_price double, sku_name string, "
+    "dt date, tokens array<string>"
+)
 
 
 def sale_detail_backfill(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
@@ -338,15 +394,15 @@ def sale_detail_backfill(spark: SparkSession, base: str, as_of: str = AS_OF) ->
 
 
 def orders_with_known_user(spark: SparkSession, base: str) -> DataFrame:
-    return sales.orders_with_known_user(_orders(spark, base), _resolved(spark, base))
+    return sales.orders_with_known_user(order_table_df(spark, base), _resolved(spark, base))
 
 
 def sku_sales_daily(spark: SparkSession, base: str) -> DataFrame:
-    return sales.sku_sales_daily(_sales(spark, base))
+    return sales.sku_sales_daily(sale_table(spark, base))
 
 
 def sales_by_demographic(spark: SparkSession, base: str) -> DataFrame:
-    return sales.sales_by_demographic(_sales(spark, base))
+    return sales.sales_by_demographic(sale_table(spark, base))
 
 
 def user_export_jdbc(spark: SparkSession, base: str, url: str | None = None, table: str = "RESOLVED_USERS") -> DataFrame:
@@ -372,60 +428,60 @@ def sku_tokens(spark: SparkSession, base: str) -> DataFrame:
 
 
 def keyword_match_all(spark: SparkSession, base: str, day: str = DAY, keyword: str = KEYWORD) -> DataFrame:
-    return search.match_all(_sales(spark, base), day, keyword).select("order_detail_id", "sku_name")
+    return search.match_all(sale_table(spark, base), day, keyword).select("order_detail_id", "sku_name")
 
 
 def keyword_match_any(spark: SparkSession, base: str, day: str = DAY, keyword: str = KEYWORD) -> DataFrame:
-    return search.match_any(_sales(spark, base), day, keyword).select("order_detail_id", "sku_name", "matched")
+    return search.match_any(sale_table(spark, base), day, keyword).select("order_detail_id", "sku_name", "matched")
 
 
 def sale_hit_count(spark: SparkSession, base: str, day: str = DAY, keyword: str = KEYWORD) -> DataFrame:
-    return search.hit_count(search.match_all(_sales(spark, base), day, keyword))
+    return search.hit_count(search.match_all(sale_table(spark, base), day, keyword))
 
 
 def gender_share(spark: SparkSession, base: str, day: str = DAY, keyword: str = KEYWORD) -> DataFrame:
-    return search.gender_share(search.match_all(_sales(spark, base), day, keyword))
+    return search.gender_share(search.match_all(sale_table(spark, base), day, keyword))
 
 
 def age_share(spark: SparkSession, base: str, day: str = DAY, keyword: str = KEYWORD) -> DataFrame:
-    return search.age_share(search.match_all(_sales(spark, base), day, keyword))
+    return search.age_share(search.match_all(sale_table(spark, base), day, keyword))
 
 
 def min_sku_price(spark: SparkSession, base: str, day: str = DAY, keyword: str = KEYWORD) -> DataFrame:
-    return search.min_price(search.match_all(_sales(spark, base), day, keyword))
+    return search.min_price(search.match_all(sale_table(spark, base), day, keyword))
 
 
 def sale_term_counts(spark: SparkSession, base: str, day: str = DAY, keyword: str = KEYWORD) -> DataFrame:
-    return search.term_counts(search.match_all(_sales(spark, base), day, keyword))
+    return search.term_counts(search.match_all(sale_table(spark, base), day, keyword))
 
 
 def top_term_buckets(spark: SparkSession, base: str, day: str = DAY, keyword: str = KEYWORD) -> DataFrame:
-    return search.top_terms(search.term_counts(search.match_all(_sales(spark, base), day, keyword)))
+    return search.top_terms(search.term_counts(search.match_all(sale_table(spark, base), day, keyword)))
 
 
 def relevance_ranking(spark: SparkSession, base: str, day: str = DAY, keyword: str = KEYWORD) -> DataFrame:
-    return search.relevance_ranking(_sales(spark, base), day, keyword)
+    return search.relevance_ranking(sale_table(spark, base), day, keyword)
 
 
 def sale_page(spark: SparkSession, base: str, day: str = DAY, keyword: str = KEYWORD, page: int = 1, size: int = 5) -> DataFrame:
-    return search.sale_page(_sales(spark, base), day, keyword, page, size)
+    return search.sale_page(sale_table(spark, base), day, keyword, page, size)
 
 
 def sale_search(spark: SparkSession, base: str, day: str = DAY, keyword: str = KEYWORD, page: int = 1, size: int = 5) -> DataFrame:
-    return search.sale_search(_sales(spark, base), day, keyword, page, size)
+    return search.sale_search(sale_table(spark, base), day, keyword, page, size)
 
 
 def faceted_search(spark: SparkSession, base: str, day: str = DAY, keyword: str = "RED gold", page: int = 1, size: int = 10) -> DataFrame:
-    return search.faceted_search(_sales(spark, base), day, keyword, page, size)
+    return search.faceted_search(sale_table(spark, base), day, keyword, page, size)
 
 
 def search_request_answers(spark: SparkSession, base: str) -> DataFrame:
-    return reports.search_request_answers(_sales(spark, base), tables.api_requests(spark, base))
+    return reports.search_request_answers(sale_table(spark, base), tables.api_requests(spark, base))
 
 
 def keyword_hit_rates(spark: SparkSession, base: str) -> DataFrame:
     req = tables.api_requests(spark, base)
-    answers = reports.search_request_answers(_sales(spark, base), req)
+    answers = reports.search_request_answers(sale_table(spark, base), req)
     return reports.keyword_hit_rates(req, answers)
 
 
@@ -442,11 +498,11 @@ def coupon_abuse_classifier(spark: SparkSession, base: str) -> DataFrame:
     """Abuse score of device windows, trained on later alerts, with held-out AUC."""
     app = tables.app_logs(spark, base)
     ev = logs.event_records(app)
-    found = alerts.throttle_alerts(alerts.qualifying_windows(ev))
+    found = alert_table(spark, base)
     return models.coupon_abuse_classifier(ev, found)
 
 
 def gmv_hourly_forecast(spark: SparkSession, base: str, days: int = 7) -> DataFrame:
     """Next-day hourly order value from the mean of the same hour over the last days."""
-    hourly = reports.hourly_kpis(_startups(spark, base), _orders(spark, base))
+    hourly = reports.hourly_kpis(dau_table(spark, base), order_table_df(spark, base))
     return models.gmv_hourly_forecast(hourly, days)

@@ -43,16 +43,58 @@ def checkpoint_root(spark: SparkSession) -> str:
     return configured
 
 
-def table_location(spark: SparkSession, base: str, name: str) -> str:
+# Bumped whenever a stored table's layout or meaning changes, so tables
+# written by an older release are never read as current.
+TABLE_LAYOUT = "1"
+
+
+def input_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """Size, file count and modification time of input paths, hashed."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for p in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(p)
+        fs = hpath.getFileSystem(conf)
+        if not fs.exists(hpath):
+            parts.append(f"{p}:missing")
+            continue
+        summary = fs.getContentSummary(hpath)
+        mtime = fs.getFileStatus(hpath).getModificationTime()
+        parts.append(f"{p}:{summary.getLength()}:{summary.getFileCount()}:{mtime}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:12]
+
+
+def table_location(spark: SparkSession, base: str, name: str, sources: Sequence[str] = ()) -> str:
     """Folder of a stored table derived from the input folder ``base``.
 
     Tables built from different inputs live apart; a rerun over the same
-    input finds and upserts its own earlier output.
+    input finds and upserts its own earlier output. With ``sources`` (input
+    paths) the folder also changes when those inputs change.
     """
-    tag = hashlib.sha1(os.path.abspath(base).encode()).hexdigest()[:12]
+    key = os.path.abspath(base) + "#" + TABLE_LAYOUT
+    if sources:
+        key += "#" + input_fingerprint(spark, sources)
+    tag = hashlib.sha1(key.encode()).hexdigest()[:12]
     return os.path.join(checkpoint_root(spark), "storepulse-tables", tag, name)
 
 
+COMMITTED = "_COMMITTED"
+
+
+def mark_committed(spark: SparkSession, path: str) -> None:
+    """Leave a marker in a table folder after a write has committed."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(os.path.join(path, COMMITTED))
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.create(marker, True).close()
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder holds a committed write (readers skip the ``_`` marker)."""
+    return _exists(spark, os.path.join(path, COMMITTED))
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -118,6 +160,7 @@ def upsert_partitions(
     if touched:
         merged = merged.select(*schema.names).checkpoint(eager=True)
         write_partitions(merged, path, [partition_col])
+        mark_committed(spark, path)
     return read_table(spark, path, schema)
 
 
@@ -138,6 +181,7 @@ def overwrite_table(spark: SparkSession, df: DataFrame, path: str, partition_col
     """Replace the partitions that ``df`` fills with its rows; return the table."""
     schema = df.schema
     write_partitions(df, path, [partition_col])
+    mark_committed(spark, path)
     return read_table(spark, path, schema)
 
 
