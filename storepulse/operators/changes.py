@@ -87,7 +87,8 @@ def change_ingest(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     rejects = imgs.where(F.col("duplicate_name")).select(
         "seq", "row_pos", "topic", F.lit("duplicate_column").alias("reason"), F.to_date(F.lit(None)).alias("dt"), "arrival_ts"
     )
-    return records.dropDuplicates(["seq", "row_pos"]), rejects.dropDuplicates(["seq", "row_pos"])
+    # Replayed entries give rows equal in every column: a whole-row distinct removes them.
+    return records.distinct(), rejects.distinct()
 
 
 def topic_images(changes: DataFrame, topic: str) -> DataFrame:
@@ -145,7 +146,7 @@ def order_rejects(changes: DataFrame) -> DataFrame:
     """Order after-images without id or with an invalid creation time."""
     raw = _order_fields(topic_images(changes, ORDER_INFO))
     out = raw.select("seq", "row_pos", _order_reason().alias("reason"), C.utc_date(C.epoch_ms("arrival_ts")).alias("dt"))
-    return out.where(F.col("reason").isNotNull()).dropDuplicates(["seq", "row_pos"])
+    return out.where(F.col("reason").isNotNull()).distinct()
 
 
 ORDER_LINE_COLUMNS = ["id", "order_id", "sku_id", "sku_name", "img_url", "order_price", "sku_num", "seq", "arrival_ts"]
@@ -173,7 +174,7 @@ def order_line_rejects(changes: DataFrame) -> DataFrame:
     raw = _line_fields(topic_images(changes, ORDER_DETAIL))
     bad = F.col("id").isNull() | F.col("order_id").isNull()
     out = raw.where(bad).select("seq", "row_pos", F.lit("no_id").alias("reason"), C.utc_date(C.epoch_ms("arrival_ts")).alias("dt"))
-    return out.dropDuplicates(["seq", "row_pos"])
+    return out.distinct()
 
 
 USER_RECORD_COLUMNS = ["seq", "row_pos", "id", "login_name", "user_level", "birthday", "gender", "arrival_ts"]
@@ -191,7 +192,7 @@ def user_records_from_images(imgs: DataFrame) -> DataFrame:
 
 def user_change_records(changes: DataFrame) -> DataFrame:
     """Five-field user records of every insert and update, one per (seq, row_pos)."""
-    return user_records_from_images(topic_images(changes, USER_INFO)).dropDuplicates(["seq", "row_pos"])
+    return user_records_from_images(topic_images(changes, USER_INFO)).distinct()
 
 
 def user_rejects(changes: DataFrame) -> DataFrame:
@@ -200,7 +201,7 @@ def user_rejects(changes: DataFrame) -> DataFrame:
     out = raw.where(F.col("id").isNull()).select(
         "seq", "row_pos", F.lit("no_id").alias("reason"), C.utc_date(C.epoch_ms("arrival_ts")).alias("dt")
     )
-    return out.dropDuplicates(["seq", "row_pos"])
+    return out.distinct()
 
 
 def parse_order_topic(values: DataFrame) -> DataFrame:

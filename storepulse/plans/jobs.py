@@ -143,11 +143,13 @@ def reject_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def change_feed_lag(spark: SparkSession, base: str) -> DataFrame:
     """Commit-to-arrival delay per arrival day, database and table."""
-    ch = tables.db_changes(spark, base).where(F.col("entry_type") == "ROWDATA").dropDuplicates(["seq"])
+    ch = tables.db_changes(spark, base).where(F.col("entry_type") == "ROWDATA")
     lag = (F.unix_micros("arrival_ts") - F.unix_micros("execute_ts")) / F.lit(1_000_000.0)
+    entries = ch.select(
+        "seq", C.utc_date(C.epoch_ms("arrival_ts")).alias("arrival_date"), "database", "table_name", F.size("rows").alias("n"), lag.alias("lag")
+    ).distinct()
     return (
-        ch.select(C.utc_date(C.epoch_ms("arrival_ts")).alias("arrival_date"), "database", "table_name", F.size("rows").alias("n"), lag.alias("lag"))
-        .groupBy("arrival_date", "database", "table_name")
+        entries.groupBy("arrival_date", "database", "table_name")
         .agg(
             F.count(F.lit(1)).alias("entries"),
             F.sum("n").cast("long").alias("changed_rows"),
@@ -204,7 +206,7 @@ def device_sessions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def late_log_report(spark: SparkSession, base: str) -> DataFrame:
-    msgs = tables.app_logs(spark, base).select("seq", "received_at").dropDuplicates(["seq"])
+    msgs = tables.app_logs(spark, base).select("seq", "received_at").distinct()
     return activity.late_log_report(msgs)
 
 
