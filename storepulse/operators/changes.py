@@ -223,3 +223,15 @@ def parse_user_topic(values: DataFrame) -> DataFrame:
     return values.select("seq", "row_pos", "arrival_ts", F.from_json("value", schemas.USER_TOPIC).alias("r")).select(
         "seq", "row_pos", "arrival_ts", "r.*"
     )
+
+
+def order_status_updates(changes: DataFrame) -> DataFrame:
+    """Order after-images of UPDATE entries: ``id``, ``order_status`` and the commit time."""
+    df = changes.where(
+        (F.col("database") == SHOP)
+        & (F.col("entry_type") == "ROWDATA")
+        & (F.col("table_name") == ORDER_INFO)
+        & (F.col("event_type") == "UPDATE")
+    ).withColumn("topic", F.lit(ORDER_INFO))
+    imgs = after_images(df)
+    return imgs.select("seq", "row_pos", value_of("id").alias("id"), value_of("order_status").alias("order_status"), "execute_ts").distinct()

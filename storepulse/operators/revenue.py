@@ -64,3 +64,34 @@ def order_amount_quantiles(orders: DataFrame, accuracy: int = 10_000) -> DataFra
         F.col("q")[1].alias("p90"),
         F.col("q")[2].alias("p99"),
     )
+
+
+PAID = "1002"
+SHIPPED = "1003"
+
+
+def order_status_funnel(orders: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per creation day: orders created, paid and shipped, and median hours to each step.
+
+    ``orders`` is the order table; ``updates`` holds order after-images of
+    UPDATE entries with ``id``, ``order_status`` and the commit time
+    ``execute_ts``. A step's time is the first commit that sets its status;
+    the hours are measured from the order's creation time.
+    """
+    steps = updates.where(F.col("order_status").isin(PAID, SHIPPED)).groupBy("id").agg(
+        F.min(F.when(F.col("order_status") == PAID, F.col("execute_ts"))).alias("paid_at"),
+        F.min(F.when(F.col("order_status") == SHIPPED, F.col("execute_ts"))).alias("shipped_at"),
+    )
+    created = orders.select("id", "create_date", C.parse_datetime_text("create_time").alias("created_at"))
+    j = created.join(steps, "id", "left")
+
+    def hours(col: str):
+        return (F.unix_micros(col) - F.unix_micros("created_at")) / F.lit(3_600_000_000.0)
+
+    return j.groupBy("create_date").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count("paid_at").alias("paid"),
+        F.count("shipped_at").alias("shipped"),
+        F.percentile_approx(hours("paid_at"), 0.5, 10_000).alias("median_hours_to_pay"),
+        F.percentile_approx(hours("shipped_at"), 0.5, 10_000).alias("median_hours_to_ship"),
+    )

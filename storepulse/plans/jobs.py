@@ -508,3 +508,9 @@ def gmv_hourly_forecast(spark: SparkSession, base: str, days: int = 7) -> DataFr
     """Next-day hourly order value from the mean of the same hour over the last days."""
     hourly = reports.hourly_kpis(dau_table(spark, base), order_table_df(spark, base))
     return models.gmv_hourly_forecast(hourly, days)
+
+
+def order_status_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """Orders created, paid and shipped per creation day, with median hours to pay and ship."""
+    updates = changes.order_status_updates(tables.db_changes(spark, base))
+    return revenue.order_status_funnel(order_table_df(spark, base), updates)

@@ -59,3 +59,25 @@ def test_forecast_is_trailing_mean_of_the_same_hour(spark):
     assert got[("2024-05-03", "00")] == ((10.0 + 20.0) / 2, 30.0)
     assert got[("2024-05-05", "01")] == ((31.0 + 41.0) / 2, None)
     assert got[("2024-05-02", "00")] == (10.0, 20.0)
+
+
+def test_order_status_funnel_counts_first_commit_of_each_step(spark):
+    from datetime import datetime, timezone
+
+    from storepulse.operators import revenue
+
+    orders = spark.createDataFrame(
+        [("1", date(2024, 5, 1), "2024-05-01 10:00:00"), ("2", date(2024, 5, 1), "2024-05-01 12:00:00"), ("3", date(2024, 5, 2), "2024-05-02 00:00:00")],
+        "id string, create_date date, create_time string",
+    )
+
+    def at(h):
+        return datetime(2024, 5, 1, 0, 0, tzinfo=timezone.utc).replace(hour=h)
+
+    updates = spark.createDataFrame(
+        [("1", "1002", at(11)), ("1", "1002", at(13)), ("1", "1003", at(22)), ("2", "1003", at(20)), ("9", "1002", at(1))],
+        "id string, order_status string, execute_ts timestamp",
+    )
+    got = {r.create_date.isoformat(): (r.orders, r.paid, r.shipped, r.median_hours_to_pay) for r in revenue.order_status_funnel(orders, updates).collect()}
+    assert got["2024-05-01"] == (2, 1, 2, 1.0)
+    assert got["2024-05-02"] == (1, 0, 0, None)
