@@ -37,6 +37,18 @@ _STORED = {
         ", ".join(f"{c} string" if c != "total_amount" else "total_amount double" for c in schemas.ORDER_TEXT_COLUMNS)
         + ", create_date date, create_hour string, seq bigint, arrival_ts timestamp",
     ),
+    "startup_records": (
+        ["app_logs"],
+        "seq bigint, mid string, uid string, appid string, area string, os string, ch string, type string, vs string, "
+        "ts bigint, log_date date, log_hour string",
+    ),
+    "event_records": (
+        ["app_logs"],
+        "seq bigint, mid string, uid string, appid string, area string, os string, type string, evid string, "
+        "pgid string, npgid string, itemid string, ts bigint, log_date date, log_hour string",
+    ),
+    "startup_rejects": (["app_logs"], "seq bigint, reason string, topic string, dt date"),
+    "event_rejects": (["app_logs"], "seq bigint, reason string, topic string, dt date"),
     "coupon_alerts": (
         ["app_logs"],
         "alert_id string, mid string, uids array<string>, item_ids array<string>, events array<string>, ts bigint, dt date",
@@ -91,13 +103,31 @@ def log_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 
 def startup_records(spark: SparkSession, base: str) -> DataFrame:
-    """Typed startup records, one per message with a device."""
-    return logs.startup_records(tables.app_logs(spark, base))
+    """Typed startup records, one per message with a device, stored by log_date.
+
+    The JSON bodies are parsed once here; every startup-based job reads the
+    stored columns it needs.
+    """
+    app = tables.app_logs(spark, base)
+    sinks.overwrite_table(spark, logs.startup_rejects(app), _stored_path(spark, base, "startup_rejects"), "dt")
+    return sinks.overwrite_table(spark, logs.startup_records(app), _stored_path(spark, base, "startup_records"), "log_date")
 
 
 def event_records(spark: SparkSession, base: str) -> DataFrame:
-    """Typed event records, one per message with a device."""
-    return logs.event_records(tables.app_logs(spark, base))
+    """Typed event records, one per message with a device, stored by log_date."""
+    app = tables.app_logs(spark, base)
+    sinks.overwrite_table(spark, logs.event_rejects(app), _stored_path(spark, base, "event_rejects"), "dt")
+    return sinks.overwrite_table(spark, logs.event_records(app), _stored_path(spark, base, "event_records"), "log_date")
+
+
+def startup_table(spark: SparkSession, base: str) -> DataFrame:
+    """The stored startup records (built first when missing)."""
+    return _stored(spark, base, "startup_records", startup_records)
+
+
+def event_table(spark: SparkSession, base: str) -> DataFrame:
+    """The stored event records (built first when missing)."""
+    return _stored(spark, base, "event_records", event_records)
 
 
 # ------------------------------------------------------------- change ingest
@@ -164,9 +194,7 @@ def change_feed_lag(spark: SparkSession, base: str) -> DataFrame:
 
 def daily_active_devices(spark: SparkSession, base: str) -> DataFrame:
     """Maintain the daily-active table: first startup per device and day, upserted."""
-    app = tables.app_logs(spark, base)
-    first = activity.first_startups(logs.startups(app)).select(*activity.DAU_COLUMNS)
-    sinks.overwrite_table(spark, logs.startup_rejects(app), sinks.table_location(spark, base, "startup_rejects"), "dt")
+    first = activity.first_startups(startup_table(spark, base)).select(*activity.DAU_COLUMNS)
     path = _stored_path(spark, base, "daily_active_devices")
     return sinks.upsert_partitions(spark, first, path, ["log_date", "mid"], "log_date", [F.col("ts"), F.col("seq")], latest=False)
 
@@ -201,8 +229,7 @@ def device_retention(spark: SparkSession, base: str) -> DataFrame:
 
 
 def device_sessions(spark: SparkSession, base: str) -> DataFrame:
-    app = tables.app_logs(spark, base)
-    return activity.device_sessions(logs.startup_records(app), logs.event_records(app))
+    return activity.device_sessions(startup_table(spark, base), event_table(spark, base))
 
 
 def late_log_report(spark: SparkSession, base: str) -> DataFrame:
@@ -211,16 +238,15 @@ def late_log_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def event_action_mix(spark: SparkSession, base: str) -> DataFrame:
-    return activity.event_action_mix(logs.event_records(tables.app_logs(spark, base)))
+    return activity.event_action_mix(event_table(spark, base))
 
 
 def page_transitions(spark: SparkSession, base: str) -> DataFrame:
-    return activity.page_transitions(logs.event_records(tables.app_logs(spark, base)))
+    return activity.page_transitions(event_table(spark, base))
 
 
 def accounts_per_device_daily(spark: SparkSession, base: str) -> DataFrame:
-    app = tables.app_logs(spark, base)
-    return activity.accounts_per_device_daily(logs.startup_records(app), logs.event_records(app))
+    return activity.accounts_per_device_daily(startup_table(spark, base), event_table(spark, base))
 
 
 def approx_daily_devices(spark: SparkSession, base: str) -> DataFrame:
@@ -228,26 +254,23 @@ def approx_daily_devices(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_hourly_accounts_by_area(spark: SparkSession, base: str) -> DataFrame:
-    app = tables.app_logs(spark, base)
-    return approx.approx_hourly_accounts_by_area(logs.startups(app), logs.events(app))
+    return approx.approx_hourly_accounts_by_area(startup_table(spark, base), event_table(spark, base))
 
 
 # -------------------------------------------------------------------- alerts
 
 
 def device_window_profiles(spark: SparkSession, base: str) -> DataFrame:
-    return alerts.device_window_profiles(logs.event_records(tables.app_logs(spark, base)))
+    return alerts.device_window_profiles(event_table(spark, base))
 
 
 def qualifying_windows(spark: SparkSession, base: str) -> DataFrame:
-    return alerts.qualifying_windows(logs.event_records(tables.app_logs(spark, base)))
+    return alerts.qualifying_windows(event_table(spark, base))
 
 
 def coupon_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Detect coupon abuse and upsert alerts by id into the alert table."""
-    app = tables.app_logs(spark, base)
-    found = alerts.throttle_alerts(alerts.qualifying_windows(logs.event_records(app))).select(*schemas.ALERT_COLUMNS)
-    sinks.overwrite_table(spark, logs.event_rejects(app), sinks.table_location(spark, base, "event_rejects"), "dt")
+    found = alerts.throttle_alerts(alerts.qualifying_windows(event_table(spark, base))).select(*schemas.ALERT_COLUMNS)
     path = _stored_path(spark, base, "coupon_alerts")
     return sinks.upsert_partitions(spark, found, path, ["alert_id"], "dt", [F.col("ts")])
 
@@ -261,15 +284,15 @@ def top_alert_devices(spark: SparkSession, base: str) -> DataFrame:
 
 
 def coupon_item_counts(spark: SparkSession, base: str) -> DataFrame:
-    return alerts.coupon_item_counts(logs.event_records(tables.app_logs(spark, base)))
+    return alerts.coupon_item_counts(event_table(spark, base))
 
 
 def approx_top_coupon_items(spark: SparkSession, base: str) -> DataFrame:
-    return approx.heavy_coupon_items(logs.event_records(tables.app_logs(spark, base)))
+    return approx.heavy_coupon_items(event_table(spark, base))
 
 
 def account_device_rings(spark: SparkSession, base: str) -> DataFrame:
-    return graph.account_device_rings(logs.events(tables.app_logs(spark, base)))
+    return graph.account_device_rings(event_table(spark, base))
 
 
 # ------------------------------------------------------------------- revenue
@@ -492,14 +515,12 @@ def keyword_hit_rates(spark: SparkSession, base: str) -> DataFrame:
 
 def device_behavior_clusters(spark: SparkSession, base: str, k: int = 4) -> DataFrame:
     """K-means clusters of device activity profiles; farms and bots gather in the top farm_score cluster."""
-    app = tables.app_logs(spark, base)
-    return models.device_behavior_clusters(logs.startup_records(app), logs.event_records(app), k=k)
+    return models.device_behavior_clusters(startup_table(spark, base), event_table(spark, base), k=k)
 
 
 def coupon_abuse_classifier(spark: SparkSession, base: str) -> DataFrame:
     """Abuse score of device windows, trained on later alerts, with held-out AUC."""
-    app = tables.app_logs(spark, base)
-    ev = logs.event_records(app)
+    ev = event_table(spark, base)
     found = alert_table(spark, base)
     return models.coupon_abuse_classifier(ev, found)
 
