@@ -113,8 +113,9 @@ order_line_join AS (
   FROM order_line_records l JOIN order_records o ON l.order_id = o.id
   WHERE abs(epoch_us(l.arrival_ts) - epoch_us(o.arrival_ts)) <= 100000000
 ),
-sale_detail AS (
+sale_all AS (
   SELECT l.id AS order_detail_id, o.id AS order_id, o.order_status,
+         CAST(strptime(o.create_time, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS create_time,
          o.user_id, l.sku_id, u.gender AS user_gender,
          coalesce(CAST(trunc(datediff('day', CAST(try_strptime(CASE WHEN regexp_matches(u.birthday, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
                                                   THEN u.birthday END, '%Y-%m-%d') AS DATE), DATE '2024-05-15') / 365.0) AS INTEGER), 0) AS user_age,
@@ -123,5 +124,37 @@ sale_detail AS (
   FROM order_line_records l
   JOIN order_records o ON l.order_id = o.id
   LEFT JOIN (SELECT id, gender, user_level AS level_, birthday FROM resolved_users) u ON o.user_id = u.id
-  WHERE abs(epoch_us(l.arrival_ts) - epoch_us(o.arrival_ts)) <= 100000000
+),
+sale_detail AS (
+  SELECT s.* FROM sale_all s JOIN order_line_join j USING (order_detail_id)
+),
+window_starts AS (
+  SELECT DISTINCT mid, ws FROM (
+    SELECT mid, unnest(range((ts // 5000) * 5000 - 295000, (ts // 5000) * 5000 + 1, 5000)) AS ws FROM event_records
+  )
+),
+window_profiles AS (
+  SELECT w.mid, w.ws AS window_start, w.ws + 300000 AS window_end,
+         list_sort(list_distinct(coalesce(list(e.uid) FILTER (WHERE e.evid = 'coupon'), []))) AS uids,
+         list_sort(list_distinct(coalesce(list(e.itemid) FILTER (WHERE e.evid = 'coupon'), []))) AS item_ids,
+         list(e.evid ORDER BY e.ts, e.evid NULLS FIRST) AS events,
+         coalesce(bool_or(e.evid = 'clickItem'), false) AS clicked,
+         count(*) AS n_events
+  FROM window_starts w JOIN event_records e ON e.mid = w.mid AND e.ts >= w.ws AND e.ts < w.ws + 300000
+  GROUP BY w.mid, w.ws
+),
+qualifying AS (
+  SELECT mid, window_start, window_end, uids, item_ids, events FROM window_profiles
+  WHERE NOT clicked AND len(uids) >= 3
+),
+alerts AS (
+  SELECT alert_id, mid, uids, item_ids, events, ts, dt FROM (
+    SELECT mid || '-' || CAST(window_end // 60000 AS VARCHAR) AS alert_id, mid, uids, item_ids, events,
+           window_end AS ts, DATE '1970-01-01' + CAST(window_end // 86400000 AS INTEGER) AS dt,
+           row_number() OVER (PARTITION BY mid, window_end // 60000 ORDER BY window_end DESC) AS rn
+    FROM qualifying
+  ) WHERE rn = 1
+),
+old_hits AS (
+  SELECT * FROM sale_detail WHERE dt = DATE '2024-05-07' AND list_contains(tokens, 'old')
 )
