@@ -147,3 +147,20 @@ def round_half_up(x: Column | str, places: int) -> Column:
     """Round half up to a number of decimal places, as a double."""
     scale = 10.0**places
     return F.floor(_col(x) * F.lit(scale) + F.lit(0.5)) / F.lit(scale)
+
+
+def day_key(instant: Column | str, offset_days: int = 0) -> Column:
+    """UTC date of a timestamp, shifted by whole days (the day before is -1)."""
+    d = utc_date(epoch_ms(instant))
+    return F.date_add(d, offset_days) if offset_days else d
+
+
+def hours_to_map(hour: Column | str, value: Column | str) -> Column:
+    """Aggregate (hour, value) rows into a map from hour to value, hours in order."""
+    entries = F.array_sort(F.collect_list(F.struct(_col(hour).alias("key"), _col(value).alias("value"))))
+    return F.map_from_entries(entries)
+
+
+def encode_json(*cols: Column | str) -> Column:
+    """A record of the given columns as JSON text."""
+    return F.to_json(F.struct(*[_col(c) for c in cols]))

@@ -27,6 +27,15 @@ def first_startups(startups: DataFrame) -> DataFrame:
     return agg.select("log_date", "mid", *[F.col(f"_r.{c}").alias(c) for c in rest])
 
 
+def drop_seen_devices(startups: DataFrame, seen: DataFrame) -> DataFrame:
+    """Startups of devices not yet in the day's seen set (an anti join on (log_date, mid)).
+
+    Used by incremental runs that add one batch of startups to an existing
+    daily-active table without re-reading the whole day.
+    """
+    return startups.join(seen.select("log_date", "mid"), ["log_date", "mid"], "left_anti")
+
+
 def seen_devices(startups: DataFrame) -> DataFrame:
     """Distinct (log_date, mid) pairs with a startup."""
     return startups.select("log_date", "mid").distinct()
