@@ -14,6 +14,7 @@ import os
 import tempfile
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -145,25 +146,48 @@ def upsert_partitions(
     """
     checkpoint_root(spark)
     schema = updates.schema
-    upd = updates.checkpoint(eager=True)
-    touched = [r[0] for r in upd.select(partition_col).distinct().collect()]
-    # Stored rows rank below new ones when ``order`` ties, so a rerun with
-    # fresher values replaces the stored row.
-    tie = F.col("_src") if latest else -F.col("_src")
-    ranked = list(order) + [tie]
-    new_rows = upd.withColumn("_src", F.lit(1))
-    if touched and _exists(spark, path):
-        stored = spark.read.schema(schema).parquet(path).where(F.col(partition_col).isin(touched))
-        merged = preferred_per_key(stored.withColumn("_src", F.lit(0)).unionByName(new_rows), keys, ranked, latest)
-    else:
-        merged = preferred_per_key(new_rows, keys, ranked, latest)
-    if touched:
-        merged = merged.select(*schema.names).checkpoint(eager=True)
-        write_partitions(merged, path, [partition_col])
-        mark_committed(spark, path)
+    upd = updates.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        touched = [r[0] for r in upd.select(partition_col).distinct().collect()]
+        # Stored rows rank below new ones when ``order`` ties, so a rerun with
+        # fresher values replaces the stored row.
+        tie = F.col("_src") if latest else -F.col("_src")
+        ranked = list(order) + [tie]
+        new_rows = upd.withColumn("_src", F.lit(1))
+        stored_parts = _stored_partitions(spark, path, partition_col, touched)
+        if stored_parts:
+            stored = spark.read.schema(schema).parquet(path).where(F.col(partition_col).isin(stored_parts))
+            merged = preferred_per_key(stored.withColumn("_src", F.lit(0)).unionByName(new_rows), keys, ranked, latest)
+            # The result replaces files it was read from: cut the lineage first.
+            merged = merged.select(*schema.names).checkpoint(eager=True)
+        else:
+            merged = preferred_per_key(new_rows, keys, ranked, latest).select(*schema.names)
+        if touched:
+            write_partitions(merged, path, [partition_col])
+            mark_committed(spark, path)
+    finally:
+        upd.unpersist()
     return read_table(spark, path, schema)
 
 
+def _partition_dir(spark: SparkSession, col: str, value) -> str:
+    if value is None:
+        text = "__HIVE_DEFAULT_PARTITION__"
+    elif hasattr(value, "isoformat"):
+        text = value.isoformat()
+    else:
+        text = str(value)
+    escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    return f"{col}={escape(text)}"
+
+
+def _stored_partitions(spark: SparkSession, path: str, col: str, values: list) -> list:
+    """The values among ``values`` whose partition folder already exists under ``path``."""
+    if not values or not _exists(spark, path):
+        return []
+    return [v for v in values if _exists(spark, os.path.join(path, _partition_dir(spark, col, v)))]
+
+
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read a stored table; a table never written reads as empty."""
     if not _exists(spark, path):
