@@ -249,3 +249,15 @@ def write_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 1000, prop
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:
     """Read a relational table (or a parenthesised query) as a DataFrame."""
     return spark.read.options(**(properties or {})).jdbc(url, table)
+
+
+def publish_kafka(df: DataFrame, bootstrap_servers: str, topic_col: str = "topic", value_col: str = "value", key_col: str | None = None) -> None:
+    """Send rows to Kafka, each to the topic named in ``topic_col`` (batch write).
+
+    Needs Spark's Kafka connector on the class path; streams use the same
+    options with ``writeStream`` and a checkpoint location.
+    """
+    cols = [F.col(topic_col).alias("topic"), F.col(value_col).cast("string").alias("value")]
+    if key_col:
+        cols.append(F.col(key_col).cast("string").alias("key"))
+    df.select(*cols).write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).save()

@@ -85,3 +85,23 @@ def read_stream_input(spark: SparkSession, path: str, name: str, max_files_per_t
         .parquet(path)
         .select(*INPUT_COLUMNS[name])
     )
+
+
+def read_kafka_logs(spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "earliest") -> DataFrame:
+    """Stream a Kafka topic of raw app logs in the ``app_logs`` shape.
+
+    ``seq`` combines the Kafka partition and offset (partition in the high
+    bits), ``received_at`` is the broker timestamp and ``body`` the value.
+    Needs Spark's Kafka connector on the class path.
+    """
+    from pyspark.sql import functions as F
+
+    raw = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting_offsets)
+        .load()
+    )
+    seq = F.shiftleft(F.col("partition").cast("long"), 40) + F.col("offset")
+    return raw.select(seq.alias("seq"), F.col("timestamp").alias("received_at"), F.col("value").cast("string").alias("body"))
