@@ -130,3 +130,35 @@ def test_sale_search_totals_do_not_depend_on_page(spark):
     assert {a.total for a in answers} == {12}
     assert {(a.male_pct, a.female_pct, a.under20_pct, a.age20_29_pct, a.over30_pct) for a in answers} == {(33.3, 66.7, 33.3, 33.4, 33.3)}
     assert [len(a.detail) for a in answers] == [5, 5, 2]
+
+
+def test_batch_answers_equal_single_searches(spark):
+    from storepulse.plans import reports
+
+    names = [f"red item{i % 4} {'gold' if i % 3 == 0 else 'blue'}" for i in range(14)] + ["old lamp", "cold rod", "Gold RED"]
+    s = sale_rows(spark, names, genders=(["M", "F", None] * 6)[: len(names)], ages=([12, 25, 44] * 6)[: len(names)])
+    reqs = [
+        (1, "2024-05-07", "red", 1, 5),
+        (2, "2024-05-07", "RED  gold", 2, 3),
+        (3, "2024-05-07", "red", 3, 5),
+        (4, "2024/05/07", "red", 1, 5),
+        (5, "2024-05-07", None, 1, 5),
+        (6, "2024-05-07", "red", 0, 5),
+        (7, "2024-05-07", "red", None, None),
+        (8, "2024-05-08", "red", 1, 5),
+        (9, "2024-05-07", "old", 1, 20),
+    ]
+    requests = spark.createDataFrame(
+        [(rid, datetime(2024, 5, 7, tzinfo=timezone.utc), "sale_detail", d, None, k, p, z) for rid, d, k, p, z in reqs]
+        + [(99, datetime(2024, 5, 7, tzinfo=timezone.utc), "realtime-total", "2024-05-07", None, None, None, None)],
+        "request_id long, requested_at timestamp, endpoint string, date string, metric string, keyword string, startpage int, size int",
+    )
+    got = {r.request_id: r for r in reports.search_request_answers(s, requests).collect()}
+    assert set(got) == {r[0] for r in reqs}
+    for rid, d, k, p, z in reqs:
+        one = search.sale_search(s, d if d != "2024/05/07" else None, k, p if p is not None else 0, z if z is not None else 0).first()
+        a = got[rid]
+        assert (a.total, a.male_pct, a.female_pct, a.under20_pct, a.age20_29_pct, a.over30_pct) == (
+            one.total, one.male_pct, one.female_pct, one.under20_pct, one.age20_29_pct, one.over30_pct
+        ), rid
+        assert a.page_ids == [x.order_detail_id for x in one.detail], rid
