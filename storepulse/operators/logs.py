@@ -107,6 +107,21 @@ def log_rejects(logs: DataFrame) -> DataFrame:
     return one_per_seq(out.where(F.col("reason").isNotNull()))
 
 
+def split_records(parsed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Startup records, event records and rejects from parsed messages (one per ``seq``).
+
+    ``parsed`` is ``one_per_seq(parse_bodies(logs))``; splitting one parse
+    avoids reading and parsing the bodies once per output.
+    """
+    obj = F.col("is_object")
+    startups = parsed.where(obj & is_startup() & has_device()).select(*_STARTUP_COLS)
+    events = parsed.where(obj & ~is_startup() & has_device()).select(*_EVENT_COLS)
+    reason = F.when(~obj, F.lit("not_json_object")).when(~has_device(), F.lit("no_device"))
+    topic = F.when(obj & is_startup(), F.lit(STARTUP)).when(obj, F.lit(EVENT))
+    rejects = parsed.select("seq", reason.alias("reason"), topic.alias("topic"), F.col("log_date").alias("dt"))
+    return startups, events, rejects.where(F.col("reason").isNotNull())
+
+
 def startup_rejects(logs: DataFrame) -> DataFrame:
     """Startup messages quarantined for lacking a device id."""
     return log_rejects(logs).where((F.col("topic") == STARTUP) & (F.col("reason") == "no_device"))

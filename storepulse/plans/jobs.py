@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,8 +48,7 @@ _STORED = {
         "seq bigint, mid string, uid string, appid string, area string, os string, type string, evid string, "
         "pgid string, npgid string, itemid string, ts bigint, log_date date, log_hour string",
     ),
-    "startup_rejects": (["app_logs"], "seq bigint, reason string, topic string, dt date"),
-    "event_rejects": (["app_logs"], "seq bigint, reason string, topic string, dt date"),
+    "log_rejects": (["app_logs"], "seq bigint, reason string, topic string, dt date"),
     "coupon_alerts": (
         ["app_logs"],
         "alert_id string, mid string, uids array<string>, item_ids array<string>, events array<string>, ts bigint, dt date",
@@ -69,7 +69,7 @@ def _stored(spark: SparkSession, base: str, name: str, build) -> DataFrame:
     """
     path = _stored_path(spark, base, name)
     if not sinks.is_complete(spark, path):
-        return build(spark, base)
+        build(spark, base)
     return sinks.read_table(spark, path, T.StructType.fromDDL(_STORED[name][1]))
 
 
@@ -102,32 +102,47 @@ def log_ingest(spark: SparkSession, base: str) -> DataFrame:
     return routed.select("seq", "topic", "value", "received_at", "log_date")
 
 
+def _build_record_tables(spark: SparkSession, base: str) -> None:
+    """Parse every app log once and store startups, events and quarantined messages by day."""
+    parsed = logs.one_per_seq(logs.parse_bodies(tables.app_logs(spark, base))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        startups, events, rejects = logs.split_records(parsed)
+        sinks.overwrite_table(spark, rejects, _stored_path(spark, base, "log_rejects"), "dt")
+        sinks.overwrite_table(spark, startups, _stored_path(spark, base, "startup_records"), "log_date")
+        sinks.overwrite_table(spark, events, _stored_path(spark, base, "event_records"), "log_date")
+    finally:
+        parsed.unpersist()
+
+
 def startup_records(spark: SparkSession, base: str) -> DataFrame:
     """Typed startup records, one per message with a device, stored by log_date.
 
-    The JSON bodies are parsed once here; every startup-based job reads the
-    stored columns it needs.
+    The JSON bodies are parsed once for startups, events and rejects
+    together; every log-based job reads the stored columns it needs.
     """
-    app = tables.app_logs(spark, base)
-    sinks.overwrite_table(spark, logs.startup_rejects(app), _stored_path(spark, base, "startup_rejects"), "dt")
-    return sinks.overwrite_table(spark, logs.startup_records(app), _stored_path(spark, base, "startup_records"), "log_date")
+    _build_record_tables(spark, base)
+    return startup_table(spark, base)
 
 
 def event_records(spark: SparkSession, base: str) -> DataFrame:
     """Typed event records, one per message with a device, stored by log_date."""
-    app = tables.app_logs(spark, base)
-    sinks.overwrite_table(spark, logs.event_rejects(app), _stored_path(spark, base, "event_rejects"), "dt")
-    return sinks.overwrite_table(spark, logs.event_records(app), _stored_path(spark, base, "event_records"), "log_date")
+    _build_record_tables(spark, base)
+    return event_table(spark, base)
 
 
 def startup_table(spark: SparkSession, base: str) -> DataFrame:
     """The stored startup records (built first when missing)."""
-    return _stored(spark, base, "startup_records", startup_records)
+    return _stored(spark, base, "startup_records", _build_record_tables)
 
 
 def event_table(spark: SparkSession, base: str) -> DataFrame:
     """The stored event records (built first when missing)."""
-    return _stored(spark, base, "event_records", event_records)
+    return _stored(spark, base, "event_records", _build_record_tables)
+
+
+def log_reject_table(spark: SparkSession, base: str) -> DataFrame:
+    """The stored quarantined app logs (built first when missing)."""
+    return _stored(spark, base, "log_rejects", _build_record_tables)
 
 
 # ------------------------------------------------------------- change ingest
@@ -157,7 +172,7 @@ def user_change_records(spark: SparkSession, base: str) -> DataFrame:
 
 def reject_summary(spark: SparkSession, base: str) -> DataFrame:
     """Quarantined rows per source, reason and day."""
-    lg = logs.log_rejects(tables.app_logs(spark, base)).select(F.lit("app_logs").alias("source"), "reason", "dt")
+    lg = log_reject_table(spark, base).select(F.lit("app_logs").alias("source"), "reason", "dt")
     ch = tables.db_changes(spark, base)
     parts = [
         lg,
