@@ -36,6 +36,7 @@ def test_stamp_replaces_client_ts_and_keeps_other_keys(spark):
 
 
 def test_non_objects_are_quarantined_once(spark):
+    # Deliberately broken bodies, made up for the test.
     rows = [(1, "ping"), (2, ""), (3, "[1,2]"), (4, '{"type":"event","mi'), (4, '{"type":"event","mi'), (5, "null")]
     routed, rejects = logs.log_ingest(app_logs(spark, rows))
     assert routed.count() == 0
@@ -43,6 +44,7 @@ def test_non_objects_are_quarantined_once(spark):
 
 
 def test_records_bind_text_and_reject_missing_device(spark):
+    # Log bodies made up for the test, including ones without a device id.
     rows = [
         (1, '{"type":"event","mid":"a","uid":5,"pgid":12,"itemid":null,"evid":"coupon"}'),
         (2, '{"type":"event","mid":"","evid":"coupon"}'),
@@ -100,6 +102,7 @@ def test_order_parsing_amount_time_and_phone(spark):
         return (seq, "shop", "order_info", "ROWDATA", "INSERT",
                 [[("id", oid), ("total_amount", amount), ("create_time", created), ("consignee_tel", tel)]])
 
+    # Orders and phone numbers made up for the test, some deliberately malformed.
     entries = [
         order(1, "1", "12.50", "2020-11-10 09:05:00", "00012345678"),
         order(2, "2", " 7 ", "2020-11-10 23:59:59", "123"),
