@@ -21,17 +21,23 @@ def coupon_edges(events: DataFrame) -> DataFrame:
     return events.where((F.col("evid") == "coupon") & F.col("uid").isNotNull()).select("mid", "uid").distinct()
 
 
-def ring_labels(edges: DataFrame, max_rounds: int = 100) -> tuple[DataFrame, DataFrame]:
+def ring_labels(edges: DataFrame, max_rounds: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Label every device and account with the smallest device id of its component.
 
-    Returns ``(device_labels(mid, label), account_labels(uid, label))``.
+    Rounds repeat until no label changes, so the labels are exact whatever
+    the component's diameter; ``max_rounds`` only turns a runaway job into an
+    error instead of a wrong answer. Returns
+    ``(device_labels(mid, label), account_labels(uid, label))``.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
     edges = edges.checkpoint(eager=True)
     dev = edges.select("mid").distinct().withColumn("label", F.col("mid")).checkpoint(eager=True)
-    acc = None
-    for _ in range(max_rounds):
+    rounds = 0
+    while True:
+        rounds += 1
+        if max_rounds is not None and rounds > max_rounds:
+            raise RuntimeError(f"ring labels did not settle within {max_rounds} rounds")
         acc = edges.join(dev, "mid").groupBy("uid").agg(F.min("label").alias("label"))
         proposed = edges.join(acc, "uid").groupBy("mid").agg(F.min("label").alias("new_label"))
         nxt = (
