@@ -118,15 +118,15 @@ def startup_records(spark: SparkSession, base: str) -> DataFrame:
     """Typed startup records, one per message with a device, stored by log_date.
 
     The JSON bodies are parsed once for startups, events and rejects
-    together; every log-based job reads the stored columns it needs.
+    together; every log-based job reads the stored columns it needs. The
+    tables live under a fingerprint of the input, so tables already built
+    for the same input are current and are read as they are.
     """
-    _build_record_tables(spark, base)
     return startup_table(spark, base)
 
 
 def event_records(spark: SparkSession, base: str) -> DataFrame:
     """Typed event records, one per message with a device, stored by log_date."""
-    _build_record_tables(spark, base)
     return event_table(spark, base)
 
 
