@@ -41,12 +41,6 @@ def seen_devices(startups: DataFrame) -> DataFrame:
     return startups.select("log_date", "mid").distinct()
 
 
-def received_on(day: str):
-    """Predicate on ``received_at`` covering one UTC day; it reaches the Parquet scan."""
-    d = F.to_date(F.lit(day))
-    lo = F.timestamp_millis(C.utc_day_start_ms(d))
-    hi = F.timestamp_millis(C.utc_day_start_ms(F.date_add(d, 1)))
-    return (F.col("received_at") >= lo) & (F.col("received_at") < hi)
 
 
 def dau_total(startups: DataFrame, day: str) -> DataFrame:

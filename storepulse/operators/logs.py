@@ -122,14 +122,8 @@ def split_records(parsed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return startups, events, rejects.where(F.col("reason").isNotNull())
 
 
-def startup_rejects(logs: DataFrame) -> DataFrame:
-    """Startup messages quarantined for lacking a device id."""
-    return log_rejects(logs).where((F.col("topic") == STARTUP) & (F.col("reason") == "no_device"))
 
 
-def event_rejects(logs: DataFrame) -> DataFrame:
-    """Event messages quarantined for lacking a device id."""
-    return log_rejects(logs).where((F.col("topic") == EVENT) & (F.col("reason") == "no_device"))
 
 
 def stamp_and_route(logs: DataFrame) -> DataFrame:
