@@ -47,8 +47,13 @@ def balanced(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     returned unchanged; a table stored as a few big row groups would
     otherwise be parsed by a few tasks while the other cores idle.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) plan the scan as stored.
+        return df
+    if splits >= target:
         return df
     return df.repartition(target)
 
