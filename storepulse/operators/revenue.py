@@ -95,3 +95,23 @@ def order_status_funnel(orders: DataFrame, updates: DataFrame) -> DataFrame:
         F.percentile_approx(hours("paid_at"), 0.5, 10_000).alias("median_hours_to_pay"),
         F.percentile_approx(hours("shipped_at"), 0.5, 10_000).alias("median_hours_to_ship"),
     )
+
+
+def repeat_buyers(orders: DataFrame) -> DataFrame:
+    """Per creation day: orders, buyers, and orders and buyers that are not the buyer's first.
+
+    A buyer's first order is the one with the smallest (create_time, id);
+    orders without a buyer count as orders only. The first orders come from
+    a per-buyer aggregate joined back on the buyer id.
+    """
+    with_buyer = orders.where(F.col("user_id").isNotNull())
+    firsts = with_buyer.groupBy("user_id").agg(F.min_by("id", F.struct("create_time", "id")).alias("first_id"))
+    tagged = orders.join(firsts, "user_id", "left").withColumn(
+        "repeat", F.col("first_id").isNotNull() & (F.col("id") != F.col("first_id"))
+    )
+    return tagged.groupBy("create_date").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_distinct("user_id").alias("buyers"),
+        F.count_if("repeat").alias("repeat_orders"),
+        F.count_distinct(F.when(F.col("repeat"), F.col("user_id"))).alias("repeat_buyers"),
+    )

@@ -550,3 +550,8 @@ def order_status_funnel(spark: SparkSession, base: str) -> DataFrame:
     """Orders created, paid and shipped per creation day, with median hours to pay and ship."""
     updates = changes.order_status_updates(tables.db_changes(spark, base))
     return revenue.order_status_funnel(order_table_df(spark, base), updates)
+
+
+def repeat_buyers(spark: SparkSession, base: str) -> DataFrame:
+    """Orders and buyers per creation day, with those that are not the buyer's first order."""
+    return revenue.repeat_buyers(order_table_df(spark, base))
