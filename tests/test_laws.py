@@ -149,3 +149,19 @@ def test_parsed_records_match_log_rejects(spark, sf0001):
     kept = logs.startup_records(app).count() + logs.event_records(app).count()
     rejected = logs.log_rejects(app).count()
     assert kept + rejected == parsed
+
+
+def test_jdbc_export_keeps_nulls_and_han_text(spark):
+    import uuid
+
+    from storepulse.sources import sinks
+
+    # Names made up for the test.
+    rows = [("1", "汐砚岚", "2", None, "M", "changes"), ("2", None, "5", "1990-01-02", None, "snapshot")]
+    df = spark.createDataFrame(rows, "id string, login_name string, user_level string, birthday string, gender string, source string")
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    sinks.write_jdbc(df, url, "USERS_T", properties=props)
+    back = sinks.read_jdbc(spark, url, "USERS_T", props)
+    got = sorted(tuple(r) for r in back.select(*[c for c in back.columns]).collect())
+    assert got == sorted(rows)
