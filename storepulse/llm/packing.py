@@ -22,7 +22,7 @@ from storepulse.llm.tables import stored
 from storepulse.llm.token_counts import tokenizer
 
 SEPARATOR = (0).to_bytes(4, "little")
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 1_000_000
 PARTITION_PIECES = 200_000
 
 _known: dict[str, dict[bytes, bytes]] = {}
@@ -31,17 +31,22 @@ _known: dict[str, dict[bytes, bytes]] = {}
 def token_ids(path: str, texts: Sequence[bytes | None]) -> list[bytes]:
     """Token ids of each UTF-8 text as little-endian 32-bit integers.
 
-    For tokenizers that drop white space, so that the words of a text can be
-    encoded one by one. Ids of words seen before are kept; the store starts
-    afresh when it is full.
+    For tokenizers that drop white space and letter case, so that the words of
+    a text can be encoded one by one. Ids of words seen before are kept; the
+    store starts afresh when it is full. Special strings tell cases apart, so
+    texts that may hold one keep their capitals.
     """
     known = _known.setdefault(path, {})
     if len(known) > KNOWN_WORDS:
         known.clear()
-    split = [(text or b"").split() for text in texts]
-    new = list(set().union(*split) - known.keys())
-    encoded = tokenizer(path).encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-    known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
+    split = [(text if b"<|" in text else text.lower()).split() for text in (text or b"" for text in texts)]
+    new = {word for word in set().union(*split) if word not in known}
+    # A comma or full stop after a letter or digit is encoded by itself.
+    ended = {word for word in new if word[-1:] in (b",", b".") and word[-2:-1].isalnum()}
+    plain = [word for word in (new - ended) | {word[:-1] for word in ended} | {b",", b"."} if word not in known]
+    encoded = tokenizer(path).encode_batch_fast([w.decode("utf-8", "replace") for w in plain], add_special_tokens=False)
+    known.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(plain, encoded))
+    known.update((word, known[word[:-1]] + known[word[-1:]]) for word in ended)
     return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
