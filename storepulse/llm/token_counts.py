@@ -91,20 +91,31 @@ def vocabulary(docs: DataFrame, text: str, path: str) -> DataFrame:
     return used.groupBy("word").agg(F.sum("uses").alias("uses")).withColumn("pieces", pieces("word"))
 
 
+def least_uses(words: DataFrame, limit: int) -> int:
+    """A number of uses that at most ``limit`` words reach, from a histogram over eighths of powers of two."""
+    step = F.ceil(8 * F.log2("uses"))
+    reached, least = 0, None
+    for row in words.groupBy(step.alias("step")).agg(F.count("*").alias("n"), F.min("uses").alias("uses")).orderBy(F.desc("step")).collect():
+        reached += row["n"]
+        if reached > limit:
+            break
+        least = row["uses"]
+    return (1 << 62) if least is None else least
+
+
 def count_tokens(
     docs: DataFrame, path: str, text: str = "text", key: str = "doc_id", common_words: int = 200_000
 ) -> DataFrame:
     """``key``, ``n_bytes`` and ``n_tokens`` of each row of ``docs``.
 
-    ``path`` names a tokenizer file that every executor can open. The
-    ``common_words`` most used pre-tokens, a fixed number, go to every task
-    with their piece counts; all other pre-tokens of a document join the
+    ``path`` names a tokenizer file that every executor can open. The most used
+    pre-tokens, ``common_words`` at most, go to every task with their piece counts; all other pre-tokens of a document join the
     vocabulary. Null and empty texts have no tokens. Rows that repeat count
     each by itself, and the key may be null. Other columns are left out.
     """
     spark = docs.sparkSession
     words = stored(vocabulary(docs, text, path))
-    common = words.orderBy(F.desc("uses"), "word").limit(common_words).select("word", "pieces").collect()
+    common = words.where(F.col("uses") >= least_uses(words, common_words)).select("word", "pieces").collect()
     shared = spark.sparkContext.broadcast({r["word"]: r["pieces"] for r in common})
 
     @F.arrow_udf("array<struct<word: string, uses: int>>")
