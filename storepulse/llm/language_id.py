@@ -9,6 +9,7 @@ and takes the language with the smallest total.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Mapping, Sequence
 from functools import lru_cache
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 LEVEL = 5
 BLOCK_BYTES = 2048
+SAMPLE_CHARS = 4096
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -100,22 +102,22 @@ def sample_texts(
     """At most ``per_language`` labelled texts of each language, chosen by a hash of the text.
 
     Rows without text or language are passed over. Languages are counted
-    first, so that only about four times the wanted rows are compared.
+    first, so that only about four times the wanted texts are compared, by
+    their first ``SAMPLE_CHARS`` characters.
     """
-    labelled = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
-    counts = labelled.groupBy("lang").agg(F.count("*").alias("texts"))
-    draw = F.xxhash64("text")
-    share = (draw.bitwiseAND(F.lit((1 << 30) - 1)) / F.lit(float(1 << 30))).alias("share")
-    drawn = labelled.withColumn("share", share).join(counts, "lang").where(F.col("share") * F.col("texts") <= 4 * per_language)
+    labelled = docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
+        F.substring(text, 1, SAMPLE_CHARS).alias("text"), F.col(lang).alias("lang")
+    )
+    counts = labelled.groupBy("lang").agg(F.count("*").alias("texts"))  # a row per language
+    share = F.xxhash64("text").bitwiseAND(F.lit((1 << 30) - 1)) / F.lit(float(1 << 30))
+    drawn = labelled.withColumn("share", share).join(F.broadcast(counts), "lang").where(F.col("share") * F.col("texts") <= 4 * per_language)
     order = Window.partitionBy("lang").orderBy("share", "text")
     rows = drawn.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
-    return sorted(((r["lang"], r["text"]) for r in rows.select("lang", F.substring("text", 1, 4096).alias("text")).collect()), key=hash_order)
+    return sorted(((r["lang"], r["text"]) for r in rows.select("lang", "text").collect()), key=hash_order)
 
 
 def hash_order(sample: tuple[str, str]) -> tuple[str, int, str]:
     """Orders samples by language, then in a fixed mixed order."""
-    import zlib
-
     return sample[0], zlib.crc32(sample[1].encode("utf-8", "replace")), sample[1]
 
 
