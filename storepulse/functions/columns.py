@@ -70,8 +70,8 @@ def to_int(text: Column | str) -> Column:
 
 
 def cents(amount: Column | str) -> Column:
-    """An amount rounded half up to cents, as an exact decimal."""
-    return _col(amount).cast("decimal(18,2)")
+    """An amount rounded half up to cents, as an exact decimal; null from 26 digits before the point on."""
+    return _col(amount).try_cast("decimal(28,2)")
 
 
 def exact_money_sum(amount: Column | str) -> Column:

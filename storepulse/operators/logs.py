@@ -10,8 +10,9 @@ only shuffle is the de-duplication of redelivered messages by ``seq``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storepulse import schemas
 from storepulse.functions import columns as C
@@ -38,6 +39,16 @@ def with_stamp(logs: DataFrame) -> DataFrame:
     return logs.withColumn("ts", ts).withColumn("log_date", C.utc_date("ts")).withColumn("log_hour", C.utc_hour("ts"))
 
 
+def whole_object(body: Column, elements: Column) -> Column:
+    """Whether ``body`` is one JSON object and nothing else, given how many elements ``[body]`` has."""
+    return F.coalesce((elements == 1) & F.rtrim(body).endswith("}"), F.lit(False))
+
+
+def in_array(body: Column) -> Column:
+    """``body`` as the only element of a JSON array: text after the object makes the array malformed."""
+    return F.concat(F.lit("["), body, F.lit("]"))
+
+
 def parse_bodies(logs: DataFrame) -> DataFrame:
     """Bind the known body keys as text and flag bodies that are JSON objects.
 
@@ -45,12 +56,10 @@ def parse_bodies(logs: DataFrame) -> DataFrame:
     client ``ts`` is ignored. Adds ``is_object``, the stamp columns and one
     column per key in ``schemas.LOG_BODY_KEYS``.
     """
-    parsed = F.from_json(
-        F.col("body"), schemas.LOG_BODY, {"columnNameOfCorruptRecord": schemas.CORRUPT_FIELD, "mode": "PERMISSIVE"}
-    )
+    parsed = F.from_json(in_array(F.rtrim("body")), T.ArrayType(schemas.LOG_BODY))
     df = with_stamp(logs).withColumn("_b", parsed)
-    is_object = F.col("_b").isNotNull() & F.col(f"_b.{schemas.CORRUPT_FIELD}").isNull()
-    cols = [F.col(f"_b.{k}").alias(k) for k in schemas.LOG_BODY_KEYS]
+    is_object = whole_object(F.col("body"), F.size("_b"))
+    cols = [F.when(is_object, F.try_element_at("_b", F.lit(1)).getField(k)).alias(k) for k in schemas.LOG_BODY_KEYS]
     return df.select("seq", "received_at", "ts", "log_date", "log_hour", is_object.alias("is_object"), *cols)
 
 
@@ -130,13 +139,17 @@ def stamp_and_route(logs: DataFrame) -> DataFrame:
     """Stamp each JSON-object message with ``ts`` and route it to a topic.
 
     ``value`` is the original object with ``ts`` set to the receive time in
-    epoch ms; every other key keeps its value and JSON type. Adds
+    epoch ms; every other key keeps its value and JSON type, and of a repeated
+    key the last value stays. Adds
     ``is_object`` so callers can split off the quarantined messages.
     """
     df = with_stamp(logs)
     obj = F.from_json(F.col("body"), "map<string,variant>")
+    keys = F.map_keys(obj)
+    is_last = lambda entry, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), entry["key"])
+    others = F.filter(F.map_entries(obj), lambda entry, i: (entry["key"] != F.lit("ts")) & is_last(entry, i))
     stamped = F.map_concat(
-        F.map_filter(obj, lambda k, v: k != F.lit("ts")),
+        F.map_from_entries(others),
         F.create_map(F.lit("ts"), F.parse_json(F.col("ts").cast("string"))),
     )
     type_text = F.try_variant_get(obj.getItem("type"), "$", "string")
@@ -147,7 +160,7 @@ def stamp_and_route(logs: DataFrame) -> DataFrame:
         F.to_json(stamped).alias("value"),
         "received_at",
         "log_date",
-        obj.isNotNull().alias("is_object"),
+        (obj.isNotNull() & whole_object(F.col("body"), F.json_array_length(in_array(F.col("body"))))).alias("is_object"),
     )
 
 

@@ -83,14 +83,22 @@ def relevance_ranking(sales: DataFrame, day: str, keyword: str) -> DataFrame:
     return ranked.select("order_detail_id", "score", "rank")
 
 
+# The most rows that a sorted limit takes without gathering too many in one task.
+LARGEST_LIMIT = 100_000
+
+
 def page_of(scored: DataFrame, page: int | None, size: int | None, columns=PAGE_COLUMNS) -> DataFrame:
     """Rows at positions (page - 1) * size + 1 .. page * size in relevance order, with ``pos``.
 
     Planned as a distributed top-(page * size), so only the rows up to the
-    page's end leave their partitions.
+    page's end leave their partitions. Pages that begin beyond the rows a top-n
+    can take are found by a distributed rank.
     """
     if page is None or size is None or page < 1 or size < 1:
         return scored.select(F.lit(1).cast("long").alias("pos"), *columns).where(F.lit(False))
+    if page * size > LARGEST_LIMIT:
+        ranked = global_rank(scored, relevance_order(), "pos")
+        return ranked.where((F.col("pos") > (page - 1) * size) & (F.col("pos") <= page * size)).select("pos", *columns)
     top = scored.orderBy(*relevance_order()).limit(page * size)
     w = Window.orderBy(*relevance_order())
     numbered = top.withColumn("pos", F.row_number().over(w).cast("long"))

@@ -396,15 +396,18 @@ def _sales(spark, base, as_of=AS_OF, bound_s=sales.JOIN_BOUND_S):
     return sales.sale_detail(changes.order_records(ch), changes.order_line_records(ch), _resolved(spark, base), as_of, bound_s)
 
 
-def _sale_table_path(spark, base):
+def _sale_table_path(spark, base, as_of=AS_OF):
     sources = [tables.input_path(base, "db_changes"), tables.input_path(base, "user_snapshot")]
-    return sinks.table_location(spark, base, "sale_detail", sources)
+    return sinks.table_location(spark, base, f"sale_detail-{as_of}", sources)
 
 
 def sale_detail(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
-    """Maintain the sale table: joined, enriched lines upserted by line id into day partitions."""
+    """Maintain the sale table: joined, enriched lines upserted by line id into day partitions.
+
+    Ages are as of the day ``as_of``; each such day has a table of its own.
+    """
     rows = _sales(spark, base, as_of).select(*schemas.SALE_DETAIL_COLUMNS)
-    return sinks.upsert_partitions(spark, rows, _sale_table_path(spark, base), ["order_detail_id"], "dt", [])
+    return sinks.upsert_partitions(spark, rows, _sale_table_path(spark, base, as_of), ["order_detail_id"], "dt", [])
 
 
 def sale_table(spark: SparkSession, base: str) -> DataFrame:
@@ -429,7 +432,7 @@ _SALE_DDL = (
 def sale_detail_backfill(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
     """Rebuild the sale table in batch with no arrival bound; overwrite the filled days."""
     rows = _sales(spark, base, as_of, None).select(*schemas.SALE_DETAIL_COLUMNS)
-    path = sinks.table_location(spark, base, "sale_detail_backfill")
+    path = sinks.table_location(spark, base, f"sale_detail_backfill-{as_of}")
     return sinks.overwrite_table(spark, rows, path, "dt")
 
 
@@ -454,9 +457,8 @@ def user_export_jdbc(spark: SparkSession, base: str, url: str | None = None, tab
     users = _resolved(spark, base)
     if url is None:
         url = f"jdbc:derby:memory:storepulse_{uuid.uuid4().hex};create=true"
-    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
-    sinks.write_jdbc(users, url, table, properties=props)
-    back = sinks.read_jdbc(spark, url, table, {"driver": props["driver"]})
+    sinks.write_jdbc(users, url, table, properties=sinks.jdbc_driver(url))
+    back = sinks.read_jdbc(spark, url, table, sinks.jdbc_driver(url))
     return back.select(*[F.col(c.upper()).alias(c) if c.upper() in back.columns else F.col(c) for c in sales.RESOLVED_COLUMNS])
 
 

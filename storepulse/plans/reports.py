@@ -225,7 +225,7 @@ def search_request_answers(sales: DataFrame, requests: DataFrame) -> DataFrame:
     ranked = scored.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= F.lit(int(deepest)))
     pages = (
         paged.join(ranked, ["dt", "q"])
-        .where((F.col("pos") > (F.col("p") - 1) * F.col("s")) & (F.col("pos") <= F.col("p") * F.col("s")))
+        .where((F.col("pos") > (F.col("p").cast("long") - 1) * F.col("s")) & (F.col("pos") <= F.col("p").cast("long") * F.col("s")))
         .groupBy("request_id")
         .agg(F.transform(F.array_sort(F.collect_list(F.struct("pos", "order_detail_id"))), lambda x: x["order_detail_id"]).alias("page_ids"))
     )

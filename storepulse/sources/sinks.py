@@ -24,8 +24,8 @@ _LOCAL_FALLBACK: dict[int, str] = {}
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (local runs and tests), a private folder is
-    created once per Spark context and registered as its checkpoint folder.
+    When a local session names none, a private folder is created once per Spark
+    context and registered as its checkpoint folder; on a cluster that is an error.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -35,6 +35,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             configured = None
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         key = id(sc._jsc)
         if key not in _LOCAL_FALLBACK:
             _LOCAL_FALLBACK[key] = tempfile.mkdtemp(prefix="storepulse-checkpoints-")
@@ -96,6 +98,11 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return _exists(spark, os.path.join(path, COMMITTED))
 
 
+def is_present(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists, in whatever store its path names."""
+    return _exists(spark, path)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -137,18 +144,24 @@ def upsert_partitions(
     partition_col: str,
     order: Sequence[Column],
     latest: bool = True,
+    moving: bool = False,
 ) -> DataFrame:
     """Upsert ``updates`` into the Parquet table at ``path``; return the table.
 
     Rows are matched on ``keys``; among the stored and new rows of a key the
     one preferred by ``order`` (greatest when ``latest``) is kept whole. Only
-    partitions that receive rows are read and rewritten.
+    partitions that receive rows are read and rewritten. With ``moving``, a
+    key's newer row may belong to another partition; the partitions that hold
+    the updated keys so far are then looked up and rewritten too.
     """
     checkpoint_root(spark)
     schema = updates.schema
     upd = updates.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         touched = [r[0] for r in upd.select(partition_col).distinct().collect()]
+        if moving and _exists(spark, path):
+            homes = spark.read.schema(schema).parquet(path).select(*keys, partition_col).join(upd.select(*keys).distinct(), list(keys), "left_semi")
+            touched = list({*touched, *(r[0] for r in homes.select(partition_col).distinct().collect())})
         # Stored rows rank below new ones when ``order`` ties, so a rerun with
         # fresher values replaces the stored row.
         tie = F.col("_src") if latest else -F.col("_src")
@@ -164,6 +177,12 @@ def upsert_partitions(
             merged = preferred_per_key(new_rows, keys, ranked, latest).select(*schema.names)
         if touched:
             write_partitions(merged, path, [partition_col])
+            if moving:
+                filled = {r[0] for r in merged.select(partition_col).distinct().collect()}
+                rest = [name for name in schema.names if name != partition_col]
+                for value in set(touched) - filled:  # its last rows have moved away
+                    emptied = os.path.join(path, _partition_dir(spark, partition_col, value))
+                    merged.select(*rest).limit(0).write.mode("overwrite").parquet(emptied)
             mark_committed(spark, path)
     finally:
         upd.unpersist()
@@ -235,6 +254,15 @@ def read_topic(spark: SparkSession, path: str, topic: str, schema) -> DataFrame:
     return raw
 
 
+def jdbc_driver(url: str) -> dict[str, str]:
+    """The driver option for a database URL.
+
+    Spark finds the driver of most databases by the URL. The embedded Derby
+    database needs its name.
+    """
+    return {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"} if url.startswith("jdbc:derby:") else {}
+
+
 def write_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 1000, properties: dict | None = None) -> None:
     """Append rows to a relational table in transactional batches.
 
