@@ -136,6 +136,12 @@ def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str], fm
     )
 
 
+def empty_partition(rows: DataFrame, path: str, partition_col: str, value) -> None:
+    """Leave one partition of a table without rows; ``rows`` has the table's columns."""
+    folder = os.path.join(path, _partition_dir(rows.sparkSession, partition_col, value))
+    rows.drop(partition_col).limit(0).write.mode("overwrite").parquet(folder)
+
+
 def upsert_partitions(
     spark: SparkSession,
     updates: DataFrame,
@@ -179,10 +185,8 @@ def upsert_partitions(
             write_partitions(merged, path, [partition_col])
             if moving:
                 filled = {r[0] for r in merged.select(partition_col).distinct().collect()}
-                rest = [name for name in schema.names if name != partition_col]
                 for value in set(touched) - filled:  # its last rows have moved away
-                    emptied = os.path.join(path, _partition_dir(spark, partition_col, value))
-                    merged.select(*rest).limit(0).write.mode("overwrite").parquet(emptied)
+                    empty_partition(merged, path, partition_col, value)
             mark_committed(spark, path)
     finally:
         upd.unpersist()

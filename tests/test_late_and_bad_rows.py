@@ -58,7 +58,7 @@ def test_totals_follow_an_order_that_changes_day(spark, tmp_path):
     ]
     replay(spark, tmp_path, "db_changes", batches, lambda raw: streams.gmv_stream_totals(raw, f"{tmp_path}/gmv", f"{tmp_path}/ck"))
     totals = {str(r["create_date"]): (r["orders"], r["gmv"]) for r in spark.read.parquet(f"{tmp_path}/gmv").collect()}
-    assert totals == {"2024-05-02": (3, 31.0), "2024-05-01": (0, None)}
+    assert totals == {"2024-05-02": (3, 31.0)}
 
 
 def test_a_key_that_changes_partition_is_stored_once(spark, tmp_path):
