@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from storepulse.llm import language_id, line_dedup, mixing, packing, simhash
 from storepulse.llm.queries import tokenizer_file
-from storepulse.llm.tables import read_table, stored
+from storepulse.llm.tables import content_key, read_table, stored
+
+
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,7 +34,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def distinct_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that ten or more share; each such line stays where it first occurs."""
-    kept = line_dedup.without_shared_lines(docs, keep_first=True)
+    kept = line_dedup.without_shared_lines(docs, keep_first=True, counts=free_name(docs, "lines"))
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
@@ -36,14 +44,20 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Rows that repeat an id are told apart by their content; of rows alike in
     all columns one stays. A group without any id keeps one row too.
     """
-    groups = simhash.near_duplicates(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first")), "left_semi")
+    content = content_key(*[F.col(c) for c in docs.columns])
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), *content)
+    groups = simhash.near_duplicates(docs.select(row.alias("row"), "text"), key="row")
+    first = stored(groups.where("row = component_id").groupBy("row.key_a", "row.key_b").count())
+    kept = docs.select(F.struct(*docs.columns).alias("doc"), *content).join(first, ["key_a", "key_b"], "left_semi")
+    if not first.where("count > 1").isEmpty():
+        kept = kept.dropDuplicates(["key_a", "key_b"])
+    return kept.select("doc.*")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, stored in the order of a mixture in which small sources get more room than their size gives them."""
-    return mixing.mixed(docs).orderBy("mix.slot", "mix.place").select(docs.columns)
+    mix = free_name(docs, "mix")
+    return mixing.mixed(docs, into=mix).orderBy(f"{mix}.slot", f"{mix}.place").select(docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -74,20 +74,26 @@ def shared_lines(docs: DataFrame, text: str, key: str, min_documents: int, min_c
 
 
 def without_shared_lines(
-    docs: DataFrame, text: str = "text", key: str = "doc_id", min_documents: int = 10, min_chars: int = 1, keep_first: bool = False
+    docs: DataFrame,
+    text: str = "text",
+    key: str = "doc_id",
+    min_documents: int = 10,
+    min_chars: int = 1,
+    keep_first: bool = False,
+    counts: str = "lines",
 ) -> DataFrame:
     """``docs`` without the lines that at least ``min_documents`` rows hold.
 
     The other lines stay in order, joined by newlines. Lines whose key is
     shorter than ``min_chars`` characters always stay. With ``keep_first``, a
     shared line stays where it first occurs, by ``key`` and position. The struct
-    column ``lines`` tells the number of lines before (``total``) and the number
+    column ``counts`` tells the number of lines before (``total``) and the number
     that went (``dropped``); an existing column of that name is replaced.
 
     Null and empty texts are one empty line. Rows that repeat in ``key`` and
     text count as one document and get the same result; the key may be null.
     """
-    kept_columns = [c for c in docs.columns if c not in (text, "lines")]
+    kept_columns = [c for c in docs.columns if c not in (text, counts)]
     bitmaps = shared_lines(docs, text, key, min_documents, min_chars, keep_first)
     rows = docs.select(F.struct(*kept_columns).alias("row"), F.col(text).alias("text"), *content_key(F.col(key), F.col(text)))
     joined = rows.join(bitmaps.hint("shuffle_hash"), ["key_a", "key_b"], "left")
@@ -101,5 +107,5 @@ def without_shared_lines(
         F.when(F.col("bitmap").isNull(), F.coalesce("text", F.lit(""))).otherwise(kept).alias(text),
         F.struct(
             F.size(lines(F.col("text"))).cast("long").alias("total"), F.coalesce(dropped, F.lit(0)).cast("long").alias("dropped")
-        ).alias("lines"),
+        ).alias(counts),
     )
