@@ -10,6 +10,7 @@ by key, and return the table as read back.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 
 from storepulse import schemas
 from storepulse.functions import columns as C
-from storepulse.operators import activity, alerts, approx, changes, graph, logs, models, revenue, sales, search
+from storepulse.operators import activity, alerts, approx, buyers, changes, graph, logs, models, revenue, sales, search
 from storepulse.plans import reports
 from storepulse.sources import sinks, tables
 
@@ -557,3 +558,48 @@ def order_status_funnel(spark: SparkSession, base: str) -> DataFrame:
 def repeat_buyers(spark: SparkSession, base: str) -> DataFrame:
     """Orders and buyers per creation day, with those that are not the buyer's first order."""
     return revenue.repeat_buyers(order_table_df(spark, base))
+
+
+# -------------------------------------------------------------------- buyers
+
+
+def payment_lag(spark: SparkSession, base: str) -> DataFrame:
+    """Seconds from creation to payment of each day's orders."""
+    return buyers.payment_lag(order_table_df(spark, base), tables.db_changes(spark, base))
+
+
+def customer_scores(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """Scores of every buyer for how recently, how often and for how much they bought."""
+    return buyers.customer_scores(order_table_df(spark, base), as_of)
+
+
+def orders_by_channel(spark: SparkSession, base: str) -> DataFrame:
+    """Orders credited to the channel of the buyer's latest app start before them."""
+    return buyers.orders_by_channel(order_table_df(spark, base), startup_table(spark, base))
+
+
+def bought_together(spark: SparkSession, base: str) -> DataFrame:
+    """Products bought together in one order, and how much more often than by chance."""
+    return buyers.bought_together(changes.order_line_records(tables.db_changes(spark, base)))
+
+
+def user_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of each user with its period, so that old sales can be seen with the buyer's data of that time."""
+    return buyers.user_history(tables.db_changes(spark, base), tables.user_snapshot(spark, base))
+
+
+def buyer_database_lookup(spark: SparkSession, base: str, url: str, table: str) -> DataFrame:
+    """Buyers that the change feed has not shown, looked up in the relational user table ``table`` for all orders at once."""
+    dimension = sales.user_dimension(changes.user_change_records(tables.db_changes(spark, base)))
+    users = sinks.read_jdbc_parts(spark, url, table, "id")
+    return buyers.unseen_buyers(order_table_df(spark, base), dimension, users)
+
+
+def dashboard_hour_maps(spark: SparkSession, base: str) -> DataFrame:
+    """The hour-to-value maps that the dashboard receives for every day and metric."""
+    return reports.dashboard_hour_maps(dau_table(spark, base), order_table_df(spark, base))
+
+
+def alert_precision(spark: SparkSession, base: str, thresholds: Sequence[int] = (2, 3, 4, 5, 6)) -> DataFrame:
+    """How many alerted devices later behave normally, for several account thresholds."""
+    return alerts.alert_precision(event_table(spark, base), accounts_per_device_daily(spark, base), thresholds)

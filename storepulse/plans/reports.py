@@ -78,6 +78,23 @@ def daily_kpis(startups: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def dashboard_hour_maps(startups: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per KPI day and metric, the hour-to-value maps of that day and of the day before; hours without a value are left out."""
+    devices = startups.groupBy(F.col("log_date").alias("dt"), F.col("log_hour").alias("hour")).agg(F.count(F.lit(1)).cast("double").alias("value"))
+    amounts = orders.groupBy(F.col("create_date").alias("dt"), F.col("create_hour").alias("hour")).agg(
+        C.exact_money_sum("total_amount").alias("value")
+    )
+    hours = devices.withColumn("metric", F.lit("dau")).unionByName(amounts.withColumn("metric", F.lit("order_amount")))
+    maps = hours.where(F.col("value").isNotNull()).groupBy("dt", "metric").agg(C.hours_to_map("hour", "value").alias("today"))
+    before = maps.select(F.date_add("dt", 1).alias("dt"), "metric", F.col("today").alias("yesterday"))
+    days = startups.select(F.col("log_date").alias("dt")).union(orders.select("create_date")).distinct()
+    asked = days.select("dt", F.explode(F.array(F.lit("dau"), F.lit("order_amount"))).alias("metric"))
+    empty = F.create_map().cast("map<string,double>")
+    return asked.join(maps, ["dt", "metric"], "left").join(before, ["dt", "metric"], "left").select(
+        "dt", "metric", F.coalesce("today", empty).alias("today"), F.coalesce("yesterday", empty).alias("yesterday")
+    )
+
+
 def hourly_kpis(startups: DataFrame, orders: DataFrame) -> DataFrame:
     """24 rows per KPI day: first-seen devices, orders and order value per hour (gaps 0)."""
     days = daily_kpis(startups, orders).select("dt")

@@ -283,6 +283,15 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None
     return spark.read.options(**(properties or {})).jdbc(url, table)
 
 
+def read_jdbc_parts(spark: SparkSession, url: str, table: str, column: str, parts: int = 8) -> DataFrame:
+    """Read a relational table in ``parts`` ranges of a numeric column at once; each row is read exactly once."""
+    options = jdbc_driver(url)
+    ends = read_jdbc(spark, url, f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}) ends", options).first()
+    if ends[0] is None:
+        return read_jdbc(spark, url, table, options)
+    return spark.read.options(**options).jdbc(url, table, column=column, lowerBound=ends[0], upperBound=ends[1] + 1, numPartitions=parts)
+
+
 def publish_kafka(df: DataFrame, bootstrap_servers: str, topic_col: str = "topic", value_col: str = "value", key_col: str | None = None) -> None:
     """Send rows to Kafka, each to the topic named in ``topic_col`` (batch write).
 
