@@ -583,6 +583,11 @@ def bought_together(spark: SparkSession, base: str) -> DataFrame:
     return buyers.bought_together(changes.order_line_records(tables.db_changes(spark, base)))
 
 
+def product_recommendations(spark: SparkSession, base: str, top: int = 5) -> DataFrame:
+    """Products that buyers have not bought yet but that go with what they bought."""
+    return buyers.product_recommendations(order_table_df(spark, base), changes.order_line_records(tables.db_changes(spark, base)), top)
+
+
 def user_history(spark: SparkSession, base: str) -> DataFrame:
     """Every version of each user with its period, so that old sales can be seen with the buyer's data of that time."""
     return buyers.user_history(tables.db_changes(spark, base), tables.user_snapshot(spark, base))
