@@ -175,15 +175,20 @@ def dashboard_request_answers(startups: DataFrame, orders: DataFrame, requests:
     return total_req.unionByName(hours_req)
 
 
+# Spark limits each group before the shuffle up to this position.
+NEAR_POSITIONS = 1000
+
+
 def search_request_answers(sales: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer every logged sale search in one batch.
 
     Distinct (day, query) pairs are matched through an inverted index: the
     day's (row, token) postings are joined to the queried tokens on
     (dt, token), and a row matches a query when it holds all of its tokens.
-    Totals and shares are aggregated per (day, query); pages come from a
-    per-query ranking limited to the deepest requested position, which Spark
-    plans as a per-partition group limit before the shuffle.
+    Totals and shares are aggregated per (day, query). Pages come from a
+    per-query ranking of the first ``NEAR_POSITIONS`` matches, which Spark plans
+    as a group limit before the shuffle. Only queries with a page beyond them
+    that holds matches are ranked in full.
     """
     req = requests.where(F.col("endpoint") == "sale_detail").select(
         "request_id",
@@ -236,10 +241,14 @@ def search_request_answers(sales: DataFrame, requests: DataFrame) -> DataFrame:
 
     scored = scored.select("dt", "q", "order_detail_id", F.round(F.aggregate("q", F.lit(0.0), term), 6).alias("score"))
 
-    paged = valid.where((F.col("p") >= 1) & (F.col("s") >= 1))
-    deepest = paged.agg(F.max(F.col("p").cast("long") * F.col("s").cast("long"))).first()[0] or 0
-    w = Window.partitionBy("dt", "q").orderBy(F.desc("score"), F.asc("order_detail_id"))
-    ranked = scored.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= F.lit(int(deepest)))
+    first = (F.col("p").cast("long") - 1) * F.col("s")
+    paged = valid.where((F.col("p") >= 1) & (F.col("s") >= 1)).join(stats.select("dt", "q", "total"), ["dt", "q"]).where(first < F.col("total"))
+    depths = paged.groupBy("dt", "q").agg(F.max(first + F.col("s")).alias("depth"))
+    by_rank = Window.partitionBy("dt", "q").orderBy(F.desc("score"), F.asc("order_detail_id"))
+    top = scored.withColumn("pos", F.row_number().over(by_rank)).where(F.col("pos") <= NEAR_POSITIONS)
+    deeper = scored.join(depths.where(F.col("depth") > NEAR_POSITIONS), ["dt", "q"], "left_semi")
+    rest = deeper.withColumn("pos", F.row_number().over(by_rank)).where(F.col("pos") > NEAR_POSITIONS)
+    ranked = top.unionByName(rest)
     pages = (
         paged.join(ranked, ["dt", "q"])
         .where((F.col("pos") > (F.col("p").cast("long") - 1) * F.col("s")) & (F.col("pos") <= F.col("p").cast("long") * F.col("s")))

@@ -132,9 +132,11 @@ def test_sale_search_totals_do_not_depend_on_page(spark):
     assert [len(a.detail) for a in answers] == [5, 5, 2]
 
 
-def test_batch_answers_equal_single_searches(spark):
+@pytest.mark.parametrize("near_positions", [1000, 4])
+def test_batch_answers_equal_single_searches(spark, monkeypatch, near_positions):
     from storepulse.plans import reports
 
+    monkeypatch.setattr(reports, "NEAR_POSITIONS", near_positions)
     names = [f"red item{i % 4} {'gold' if i % 3 == 0 else 'blue'}" for i in range(14)] + ["old lamp", "cold rod", "Gold RED"]
     s = sale_rows(spark, names, genders=(["M", "F", None] * 6)[: len(names)], ages=([12, 25, 44] * 6)[: len(names)])
     reqs = [
@@ -147,6 +149,7 @@ def test_batch_answers_equal_single_searches(spark):
         (7, "2024-05-07", "red", None, None),
         (8, "2024-05-08", "red", 1, 5),
         (9, "2024-05-07", "old", 1, 20),
+        (10, "2024-05-07", "red", 2_147_483_647, 20),
     ]
     requests = spark.createDataFrame(
         [(rid, datetime(2024, 5, 7, tzinfo=timezone.utc), "sale_detail", d, None, k, p, z) for rid, d, k, p, z in reqs]
