@@ -23,6 +23,7 @@ PIVOTS = 128
 POSTS = 4
 PROBES = 32
 RERANKED = 0.3
+CANDIDATES = 1024
 CHUNK_ROWS = 20_000
 PAIRS_AT_ONCE = 100_000
 
@@ -47,6 +48,24 @@ def pivot_order(rows: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.argsort(-(rows @ pivots.T), axis=1, kind="stable")
 
 
+def spread_pivots(candidates: np.ndarray, count: int) -> np.ndarray:
+    """The first ``count`` candidates that are not close to one taken before.
+
+    Pivots close to each other open the same files again instead of new ones.
+    What counts as close shrinks step by step while pivots are missing, so
+    vectors that all lie in a narrow cone get their pivots too. Equal vectors
+    never give two.
+    """
+    taken: list[int] = []
+    closeness = np.full(len(candidates), -1.0)  # cosine with the closest pivot
+    for gap in 10.0 ** -np.arange(1, 12):
+        for i in range(len(candidates)):
+            if len(taken) < count and closeness[i] < 1 - gap:
+                taken.append(i)
+                closeness = np.maximum(closeness, candidates @ candidates[i])
+    return candidates[taken]
+
+
 def nearest_in_file(
     queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_ids: np.ndarray, pivots: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -79,8 +98,8 @@ def nearest(
     or whose number of dimensions isn't the most common one take no part.
     Rows that repeat an id count once. Other columns are left out.
 
-    The pivots are a sample of ``PIVOTS`` vectors. A query that finds fewer
-    than ``k`` vectors looks into all pivot files.
+    The pivots are ``PIVOTS`` vectors that lie apart, from a sample of different
+    vectors. A query that finds fewer than ``k`` vectors looks into all pivot files.
     """
     spark = vectors.sparkSession
 
@@ -96,8 +115,10 @@ def nearest(
     dimension = sizes[0]["n"]
     indexed = stored(unique(clean(vectors).where(F.size("v") == dimension)))
     asked = stored(unique(clean(queries).where(F.size("v") == dimension)))
-    sample = indexed.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).collect()
-    pivots = unit_rows(pa.array([r["v"] for r in sample]), dimension)
+    content = F.xxhash64("v").alias("content")
+    drawn = [r["content"] for r in indexed.select(content).distinct().orderBy("content").limit(CANDIDATES).collect()]
+    sample = indexed.select(content, "v").where(F.col("content").isin(drawn)).groupBy("content").agg(F.min("v").alias("v")).orderBy("content").collect()
+    pivots = spread_pivots(unit_rows(pa.array([r["v"] for r in sample]), dimension), PIVOTS)
 
     def files(count: int) -> Column:
         @F.arrow_udf("array<int>")
