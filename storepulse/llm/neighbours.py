@@ -3,9 +3,8 @@
 Each vector is described by the order in which it sees a fixed set of pivots.
 Vectors that see the pivots in much the same order are near each other. The
 index posts every vector in the files of its nearest pivots; a query looks
-into the files of the pivots nearest to it, ranks what it finds by the
-footrule distance between the pivot orders, and computes the exact cosine for
-the best-ranked part.
+into the files of the pivots nearest to it and computes the exact cosine of
+everything it finds there.
 """
 
 from __future__ import annotations
@@ -22,8 +21,8 @@ from storepulse.llm.tables import stored
 PIVOTS = 128
 POSTS = 4
 PROBES = 32
-RERANKED = 0.3
 CANDIDATES = 1024
+ROUNDING = 1e-9
 CHUNK_ROWS = 20_000
 PAIRS_AT_ONCE = 100_000
 
@@ -67,23 +66,25 @@ def spread_pivots(candidates: np.ndarray, count: int) -> np.ndarray:
 
 
 def nearest_in_file(
-    queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_ids: np.ndarray, pivots: np.ndarray, k: int
+    queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_ids: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query id, row id and cosine of the ``k`` nearest rows of one pivot file for each query."""
-    order = lambda x: np.argsort(pivot_order(x, pivots), axis=1).astype(np.int16)
-    query_ranks, row_ranks = order(queries), order(rows)
-    checked = min(len(rows), max(10 * k, int(RERANKED * len(rows))))
+    """Query id, row id and cosine of the ``k`` nearest rows of one pivot file for each query.
+
+    The matrix product may round equal rows differently. So all rows within
+    ``ROUNDING`` of the ``k``-th are compared again by a sum that treats equal
+    rows alike, and ties go to the smaller id.
+    """
     found = []
     step = max(1, PAIRS_AT_ONCE // max(1, len(rows)))
     for i in range(0, len(queries), step):
-        footrule = np.abs(query_ranks[i : i + step, None] - row_ranks[None]).sum(2, dtype=np.int32)
-        footrule[query_ids[i : i + step, None] == row_ids[None]] = np.iinfo(np.int32).max
-        near = np.argpartition(footrule, checked - 1, axis=1)[:, :checked]
-        for q, chosen in enumerate(near, i):
-            chosen = chosen[row_ids[chosen] != query_ids[q]]
-            cosine = (rows[chosen] * queries[q]).sum(1)
-            best = chosen_order = np.lexsort((row_ids[chosen], -cosine))[:k]
-            found.append((np.full(len(best), query_ids[q]), row_ids[chosen][chosen_order], cosine[chosen_order]))
+        near = queries[i : i + step] @ rows.T
+        near[query_ids[i : i + step, None] == row_ids[None]] = -np.inf
+        last = max(0, len(rows) - k)
+        bar = np.maximum(np.partition(near, last, axis=1)[:, last] - ROUNDING, -2)
+        for q, chosen in enumerate(near >= bar[:, None], i):
+            ids, cosine = row_ids[chosen], (rows[chosen] * queries[q]).sum(1)
+            best = np.lexsort((ids, -cosine))[:k]
+            found.append((np.full(len(best), query_ids[q]), ids[best], cosine[best]))
     return tuple(np.concatenate(parts) for parts in zip(*found)) if found else (np.zeros(0, np.int64),) * 2 + (np.zeros(0),)
 
 
@@ -152,7 +153,7 @@ def nearest(
             if not q.num_rows or not r.num_rows:
                 return pa.table([pa.array([], pa.int64()), pa.array([], pa.int64()), pa.array([], pa.float64())], names)
             found = nearest_in_file(
-                unit_rows(q["v"], dimension), q["id"].to_numpy(), unit_rows(r["v"], dimension), r["id"].to_numpy(), pivots, k
+                unit_rows(q["v"], dimension), q["id"].to_numpy(), unit_rows(r["v"], dimension), r["id"].to_numpy(), k
             )
             return pa.table([pa.array(x) for x in found], names)
 
