@@ -61,3 +61,11 @@ def test_recommendations_are_new_products_bought_along(spark):
     found = [tuple(r) for r in buyers.product_recommendations(orders, lines, top=1).orderBy("user_id").collect()]
     assert [r[:3] for r in found] == [("u", 1, "c"), ("v", 1, "b"), ("w", 1, "a")]
     assert [round(r[3], 6) for r in found] == [round(1 / 3, 6), round(2 / 3, 6), round(2 / 3, 6)]
+
+
+def test_all_products_bought_along_count(spark):
+    pairs = [(a, f"{a}{i:02}") for a in "ab" for i in range(60)] + [("a", "z"), ("b", "z")]  # z is the last partner of both
+    lines = [(f"{a}-{b}", s) for a, b in pairs for s in (a, b)] + [("1", "a"), ("2", "b")]
+    orders = spark.createDataFrame([("1", "u"), ("2", "u")], "id string, user_id string")
+    found = buyers.product_recommendations(orders, spark.createDataFrame(lines, "order_id string, sku_id string"), top=1).collect()
+    assert [(r["sku_id"], round(r["score"], 6)) for r in found] == [("z", round(2 / 62, 6))]
