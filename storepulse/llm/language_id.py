@@ -99,20 +99,21 @@ def classify(text: str | None, model: Mapping[str, bytes]) -> tuple[str, float]:
 def sample_texts(
     docs: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 512
 ) -> list[tuple[str, str]]:
-    """At most ``per_language`` labelled texts of each language, chosen by a hash of the text.
+    """At most ``per_language`` different labelled texts of each language, chosen by a hash of the text.
 
-    Rows without text or language are passed over. Languages are counted
-    first, so that only about four times the wanted texts are compared, by
-    their first ``SAMPLE_CHARS`` characters.
+    Rows without text or language are passed over. The different texts of each
+    language are estimated first, so that only about four times the wanted
+    texts are compared, by their first ``SAMPLE_CHARS`` characters.
     """
     labelled = docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
         F.substring(text, 1, SAMPLE_CHARS).alias("text"), F.col(lang).alias("lang")
     )
-    counts = labelled.groupBy("lang").agg(F.count("*").alias("texts"))  # a row per language
+    counts = labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"))  # a row per language
     share = F.xxhash64("text").bitwiseAND(F.lit((1 << 30) - 1)) / F.lit(float(1 << 30))
     drawn = labelled.withColumn("share", share).join(F.broadcast(counts), "lang").where(F.col("share") * F.col("texts") <= 4 * per_language)
+    different = drawn.select("lang", "share", "text").distinct()
     order = Window.partitionBy("lang").orderBy("share", "text")
-    rows = drawn.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
+    rows = different.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
     return sorted(((r["lang"], r["text"]) for r in rows.select("lang", "text").collect()), key=hash_order)
 
 
