@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from storepulse import schemas
 from storepulse.functions import columns as C
@@ -39,14 +38,21 @@ def with_stamp(logs: DataFrame) -> DataFrame:
     return logs.withColumn("ts", ts).withColumn("log_date", C.utc_date("ts")).withColumn("log_hour", C.utc_hour("ts"))
 
 
-def whole_object(body: Column, elements: Column) -> Column:
-    """Whether ``body`` is one JSON object and nothing else, given how many elements ``[body]`` has."""
-    return F.coalesce((elements == 1) & F.rtrim(body).endswith("}"), F.lit(False))
+# Bodies are strict JSON: no single quotes, no NaN.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def in_array(body: Column) -> Column:
-    """``body`` as the only element of a JSON array: text after the object makes the array malformed."""
-    return F.concat(F.lit("["), body, F.lit("]"))
+def whole_object(body: Column, kind: str) -> Column:
+    """``body`` read as ``kind`` (a struct or map type with the text key ``end``); null unless it is one JSON object and nothing else.
+
+    White space around the object is fine. The parser stops after a complete
+    value, so text behind the object is found by an element put after it:
+    it must be read as the second and last one.
+    """
+    mark = F.xxhash64(body).cast("string")
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit(',{"end":"'), mark, F.lit('"}]')), f"array<{kind}>", STRICT_JSON)
+    end = F.get(parsed, F.lit(1)).getItem("end").cast("string")
+    return F.when((F.size(parsed) == 2) & (end == mark), F.get(parsed, F.lit(0)))
 
 
 def parse_bodies(logs: DataFrame) -> DataFrame:
@@ -56,11 +62,10 @@ def parse_bodies(logs: DataFrame) -> DataFrame:
     client ``ts`` is ignored. Adds ``is_object``, the stamp columns and one
     column per key in ``schemas.LOG_BODY_KEYS``.
     """
-    parsed = F.from_json(in_array(F.rtrim("body")), T.ArrayType(schemas.LOG_BODY))
-    df = with_stamp(logs).withColumn("_b", parsed)
-    is_object = whole_object(F.col("body"), F.size("_b"))
-    cols = [F.when(is_object, F.try_element_at("_b", F.lit(1)).getField(k)).alias(k) for k in schemas.LOG_BODY_KEYS]
-    return df.select("seq", "received_at", "ts", "log_date", "log_hour", is_object.alias("is_object"), *cols)
+    keys = ", ".join(f"{k}: string" for k in [*schemas.LOG_BODY_KEYS, "end"])
+    df = with_stamp(logs).withColumn("_b", whole_object(F.col("body"), f"struct<{keys}>"))
+    cols = [F.col("_b").getField(k).alias(k) for k in schemas.LOG_BODY_KEYS]
+    return df.select("seq", "received_at", "ts", "log_date", "log_hour", F.col("_b").isNotNull().alias("is_object"), *cols)
 
 
 def has_device(mid_col: str = "mid"):
@@ -131,10 +136,6 @@ def split_records(parsed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return startups, events, rejects.where(F.col("reason").isNotNull())
 
 
-
-
-
-
 def stamp_and_route(logs: DataFrame) -> DataFrame:
     """Stamp each JSON-object message with ``ts`` and route it to a topic.
 
@@ -143,8 +144,8 @@ def stamp_and_route(logs: DataFrame) -> DataFrame:
     key the last value stays. Adds
     ``is_object`` so callers can split off the quarantined messages.
     """
-    df = with_stamp(logs)
-    obj = F.from_json(F.col("body"), "map<string,variant>")
+    df = with_stamp(logs).withColumn("_object", whole_object(F.col("body"), "map<string, variant>"))
+    obj = F.col("_object")
     keys = F.map_keys(obj)
     is_last = lambda entry, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), entry["key"])
     others = F.filter(F.map_entries(obj), lambda entry, i: (entry["key"] != F.lit("ts")) & is_last(entry, i))
@@ -160,7 +161,7 @@ def stamp_and_route(logs: DataFrame) -> DataFrame:
         F.to_json(stamped).alias("value"),
         "received_at",
         "log_date",
-        (obj.isNotNull() & whole_object(F.col("body"), F.json_array_length(in_array(F.col("body"))))).alias("is_object"),
+        obj.isNotNull().alias("is_object"),
     )
 
 

@@ -35,7 +35,6 @@ INPUT_SCHEMAS = {
 STARTUP_KEYS = ["mid", "uid", "appid", "area", "os", "ch", "type", "vs"]
 EVENT_KEYS = ["mid", "uid", "appid", "area", "os", "type", "evid", "pgid", "npgid", "itemid"]
 LOG_BODY_KEYS = ["type", "mid", "uid", "appid", "area", "os", "ch", "vs", "evid", "pgid", "npgid", "itemid"]
-LOG_BODY = T.StructType([T.StructField(k, T.StringType()) for k in LOG_BODY_KEYS])
 
 # After-image columns of the shop tables, as the jobs read them.
 ORDER_TEXT_COLUMNS = [

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from storepulse import schemas
 from storepulse.functions import columns as C
 from storepulse.operators import logs, search
+from storepulse.plans import jobs
 from storepulse.sources import sinks, tables
 from storepulse.streaming import jobs as streams
 
@@ -76,6 +77,12 @@ BODIES = {
     '{"type":"startup","mid":"m"}{}': False,
     '{"type":"startup","mid":"m"}]': False,
     ' {"type":"startup","mid":"m","ts":5} ': True,
+    '{"type":"startup","mid":"m"}\n': True,
+    '\r\n\t{"type":"startup","mid":"m"}\t\r\n': True,
+    '{"type":"startup","mid":"m"}] {"b":2}': False,
+    '{"type":"startup","mid":"m"},{"b":2}': False,
+    "{'type':'startup','mid':'m'}": False,
+    "null": False,
     "[1,2]": False,
     "": False,
     None: False,
@@ -106,3 +113,13 @@ def test_pages_far_past_the_end_are_empty(spark):
 def test_databases_choose_their_driver():
     assert sinks.jdbc_driver("jdbc:postgresql://host/db") == {}
     assert "derby" in sinks.jdbc_driver("jdbc:derby:memory:x")["driver"]
+
+
+def test_ingest_jobs_take_logs_with_white_space_around(spark, tmp_path):
+    around = ["{}", "{}\n", "\t{}\r\n", "\r{}\t"]
+    rows = [(i, NOON, space.format(json.dumps({"type": kind, "mid": f"m{i}"}))) for i, (space, kind) in enumerate((a, k) for a in around for k in ("startup", "event"))]
+    rows.append((99, NOON, '{"type":"startup","mid":"x"}] {"b":2}'))
+    spark.createDataFrame(rows, LOGS).write.parquet(f"{tmp_path}/app_logs.parquet")
+    assert sorted(r["seq"] for r in jobs.log_ingest(spark, str(tmp_path)).collect()) == list(range(8))
+    assert sorted(r["seq"] for r in jobs.startup_records(spark, str(tmp_path)).collect()) == [0, 2, 4, 6]
+    assert sorted(r["seq"] for r in jobs.event_records(spark, str(tmp_path)).collect()) == [1, 3, 5, 7]
