@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import language_id, line_dedup, mixing, neighbours, packing, quality, sharding, simhash, token_counts, warc
+from storepulse.llm import bpe, language_id, line_dedup, mixing, neighbours, packing, quality, sharding, simhash, token_counts, warc
 from storepulse.llm.tables import read_table
 from storepulse.sources.sinks import checkpoint_root
 
@@ -116,3 +116,15 @@ def document_lines(spark: SparkSession, base: str) -> DataFrame:
     return kept.select(
         "doc_id", F.col("lines.total").alias("n_lines"), F.col("lines.dropped").alias("n_dropped"), F.sha2("text", 256).alias("kept_sha256")
     )
+
+
+def document_token_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Encodes every document with a multilingual byte-level vocabulary, decodes the ids again, and digests both."""
+    path = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    encoded = read_table(spark, base, "documents").select("doc_id", bpe.encode(F.col("text"), path).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(F.col("ids"), path), 256).alias("decoded_sha256"),
+    )
