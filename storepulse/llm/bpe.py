@@ -10,7 +10,7 @@ Decoding joins token rows with the vocabulary and aggregates their bytes in orde
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
 import duckdb
@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 # The split pattern published with the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-QUERY_BYTES = 500_000
-QUERY_TOKENS = 1_000_000
-KNOWN_WORDS = 1_000_000
-TEXTS_AT_ONCE = 512
+QUERY_BYTES = 200_000
+QUERY_TOKENS = 200_000
+KNOWN_WORDS = 250_000
+TEXTS_AT_ONCE = 128
 
 # ``pair`` holds a merged token above the position of its left half, so that its minimum is the
 # least rank, and the leftmost one among equals. Rows with the same key replace earlier ones;
@@ -72,7 +72,11 @@ def portions(sizes: Sequence[int], limit: int) -> Iterator[slice]:
 
 
 class Coder:
-    """Encodes and decodes with the ranks in one file; words encoded once are remembered."""
+    """Encodes and decodes with the ranks in one file.
+
+    Words encoded once are remembered. When about ``KNOWN_WORDS`` have gathered,
+    those not used again until as many new ones have come are forgotten.
+    """
 
     def __init__(self, path: str, split: str):
         with open(path, "rb") as lines:
@@ -80,6 +84,7 @@ class Coder:
         self.words = regex.compile(split)
         self.vocabulary = {token: np.array([rank], "<u4").tobytes() for token, rank in ranks.items()}
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
         self.byte_tokens = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         merges = [
@@ -126,8 +131,11 @@ class Coder:
         """The token ids of each text."""
         split = [self.words.findall(text or "") for text in texts]
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        self.learn([word for word in set().union(*split) if word not in self.known])
+            self.earlier, self.known = self.known, {}
+        new = set().union(*split).difference(self.known)
+        again = new & self.earlier.keys()
+        self.known.update((word, self.earlier[word]) for word in again)
+        self.learn(list(new - again))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
     def decode(self, texts: Sequence[bytes | None]) -> list[bytes]:
@@ -153,6 +161,11 @@ def coder(path: str, split: str = SPLIT) -> Coder:
     return Coder(path, split)
 
 
+def in_portions(rows: pa.Array, work: Callable[[list], list[bytes]]) -> pa.Array:
+    """``work`` applied to ``TEXTS_AT_ONCE`` rows at a time."""
+    return pa.array([done for i in range(0, len(rows), TEXTS_AT_ONCE) for done in work(rows[i : i + TEXTS_AT_ONCE].to_pylist())], pa.binary())
+
+
 def encode(text: Column, path: str, split: str = SPLIT) -> Column:
     """Token ids of each text, as little-endian unsigned 32-bit integers.
 
@@ -163,11 +176,9 @@ def encode(text: Column, path: str, split: str = SPLIT) -> Column:
 
     @F.arrow_udf("binary")
     def encoded(texts: pa.Array) -> pa.Array:
-        held = coder(path, split)
-        return pa.array([ids for i in range(0, len(texts), TEXTS_AT_ONCE) for ids in held.encode(texts[i : i + TEXTS_AT_ONCE].to_pylist())], pa.binary())
+        return in_portions(texts, coder(path, split).encode)
 
-    # Marked so that Spark doesn't encode again wherever the ids are used.
-    return encoded.asNondeterministic()(text)
+    return encoded(text)
 
 
 def decode(ids: Column, path: str) -> Column:
@@ -175,7 +186,20 @@ def decode(ids: Column, path: str) -> Column:
 
     @F.arrow_udf("binary")
     def decoded(tokens: pa.Array) -> pa.Array:
-        held = coder(path)
-        return pa.array([text for i in range(0, len(tokens), TEXTS_AT_ONCE) for text in held.decode(tokens[i : i + TEXTS_AT_ONCE].to_pylist())], pa.binary())
+        return in_portions(tokens, coder(path).decode)
 
     return decoded(ids)
+
+
+def round_trip(text: Column, path: str, split: str = SPLIT) -> Column:
+    """A struct of the ``ids`` of each text and the bytes ``decoded`` from them, to see that nothing is lost.
+
+    One Python worker does both. Two functions, one over the other's result, would take two workers for each task.
+    """
+
+    @F.arrow_udf("struct<ids: binary, decoded: binary>")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = in_portions(texts, coder(path, split).encode)
+        return pa.StructArray.from_arrays([ids, in_portions(ids, coder(path, split).decode)], ["ids", "decoded"])
+
+    return both(text)

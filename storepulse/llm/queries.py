@@ -121,10 +121,10 @@ def document_lines(spark: SparkSession, base: str) -> DataFrame:
 def document_token_ids(spark: SparkSession, base: str) -> DataFrame:
     """Encodes every document with a multilingual byte-level vocabulary, decodes the ids again, and digests both."""
     path = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    encoded = read_table(spark, base, "documents").select("doc_id", bpe.encode(F.col("text"), path).alias("ids"))
-    return encoded.select(
+    coded = read_table(spark, base, "documents").select("doc_id", bpe.round_trip(F.col("text"), path).alias("coded"))
+    return coded.select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), path), 256).alias("decoded_sha256"),
+        (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
