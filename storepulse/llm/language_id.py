@@ -26,7 +26,9 @@ NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
 def letters(text: str) -> bytes:
-    """Lower-case words of ``text`` with single spaces between them."""
+    """Lower-case words of ``text`` with single spaces between them; nothing for a text without a letter."""
+    if not any(map(str.isalpha, text)):  # numerals such as a half count as word characters below
+        return b""
     return NOT_LETTERS.sub(" ", text.lower()).strip().encode("utf-8", "replace")
 
 

@@ -2,9 +2,10 @@
 
 Each vector is described by the order in which it sees a fixed set of pivots.
 Vectors that see the pivots in much the same order are near each other. The
-index posts every vector in the files of its nearest pivots; a query looks
-into the files of the pivots nearest to it and computes the exact cosine of
-everything it finds there.
+index posts every vector in the files of its nearest pivots. A query opens the
+files of the pivots nearest to it and ranks what it finds by footrule distance,
+the sum of the differences in place over all pivots. Only the best of each file
+have their cosine computed. Equal vectors are indexed once.
 """
 
 from __future__ import annotations
@@ -18,13 +19,12 @@ from pyspark.sql import functions as F
 
 from storepulse.llm.tables import stored
 
-PIVOTS = 128
+PIVOT_FACTOR, MOST_PIVOTS = 16, 4096
+CANDIDATES_PER_PIVOT = 4
 POSTS = 4
-PROBES = 32
-CANDIDATES = 1024
-ROUNDING = 1e-9
-CHUNK_ROWS = 20_000
-PAIRS_AT_ONCE = 100_000
+PROBES = 96
+RERANKED = 24
+CHUNK_ROWS = 10_000
 
 
 def usable(vector: Column) -> Column:
@@ -47,6 +47,14 @@ def pivot_order(rows: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.argsort(-(rows @ pivots.T), axis=1, kind="stable")
 
 
+def pivot_places(rows: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """The place of each pivot in the order of each row."""
+    order = pivot_order(rows, pivots)
+    places = np.empty(order.shape, np.int16)
+    np.put_along_axis(places, order, np.arange(len(pivots), dtype=np.int16)[None], axis=1)
+    return places
+
+
 def spread_pivots(candidates: np.ndarray, count: int) -> np.ndarray:
     """The first ``count`` candidates that are not close to one taken before.
 
@@ -66,25 +74,21 @@ def spread_pivots(candidates: np.ndarray, count: int) -> np.ndarray:
 
 
 def nearest_in_file(
-    queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_ids: np.ndarray, k: int
+    queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_ids: np.ndarray, pivots: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query id, row id and cosine of the ``k`` nearest rows of one pivot file for each query.
 
-    The matrix product may round equal rows differently. So all rows within
-    ``ROUNDING`` of the ``k``-th are compared again by a sum that treats equal
-    rows alike, and ties go to the smaller id.
+    Cosines are computed for the ``RERANKED`` rows with the least footrule distance.
     """
-    found = []
-    step = max(1, PAIRS_AT_ONCE // max(1, len(rows)))
-    for i in range(0, len(queries), step):
-        near = queries[i : i + step] @ rows.T
-        near[query_ids[i : i + step, None] == row_ids[None]] = -np.inf
-        last = max(0, len(rows) - k)
-        bar = np.maximum(np.partition(near, last, axis=1)[:, last] - ROUNDING, -2)
-        for q, chosen in enumerate(near >= bar[:, None], i):
-            ids, cosine = row_ids[chosen], (rows[chosen] * queries[q]).sum(1)
-            best = np.lexsort((ids, -cosine))[:k]
-            found.append((np.full(len(best), query_ids[q]), ids[best], cosine[best]))
+    order = np.argsort(row_ids)  # equal distances are taken in the order of ids
+    rows, row_ids = rows[order], row_ids[order]
+    places, found = pivot_places(rows, pivots), []
+    for i, place in enumerate(pivot_places(queries, pivots)):
+        footrule = np.abs(places - place).sum(1, dtype=np.int32)
+        chosen = np.argsort(footrule, kind="stable")[: max(RERANKED, k)]
+        cosine = (rows[chosen] * queries[i]).sum(1)
+        best = np.lexsort((row_ids[chosen], -cosine))[:k]
+        found.append((np.full(len(best), query_ids[i]), row_ids[chosen[best]], cosine[best]))
     return tuple(np.concatenate(parts) for parts in zip(*found)) if found else (np.zeros(0, np.int64),) * 2 + (np.zeros(0),)
 
 
@@ -99,27 +103,40 @@ def nearest(
     or whose number of dimensions isn't the most common one take no part.
     Rows that repeat an id count once. Other columns are left out.
 
-    The pivots are ``PIVOTS`` vectors that lie apart, from a sample of different
-    vectors. A query that finds fewer than ``k`` vectors looks into all pivot files.
+    The pivots lie apart and come from a sample of different vectors. Their
+    number grows with the cube root of the table up to ``MOST_PIVOTS``, so a
+    query opens and reranks an ever smaller share of it. A query that finds
+    fewer than ``k`` vectors opens all pivot files.
     """
     spark = vectors.sparkSession
 
     def clean(rows: DataFrame) -> DataFrame:
         return rows.select(F.col(key).alias("id"), F.col(vector).alias("v")).where(F.col("id").isNotNull() & usable(F.col("v")))
 
-    def unique(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("id").agg(F.min("v").alias("v"))
-
     sizes = clean(vectors).groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
     if not sizes:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     dimension = sizes[0]["n"]
-    indexed = stored(unique(clean(vectors).where(F.size("v") == dimension)))
-    asked = stored(unique(clean(queries).where(F.size("v") == dimension)))
-    content = F.xxhash64("v").alias("content")
-    drawn = [r["content"] for r in indexed.select(content).distinct().orderBy("content").limit(CANDIDATES).collect()]
-    sample = indexed.select(content, "v").where(F.col("content").isin(drawn)).groupBy("content").agg(F.min("v").alias("v")).orderBy("content").collect()
-    pivots = spread_pivots(unit_rows(pa.array([r["v"] for r in sample]), dimension), PIVOTS)
+
+    def members(rows: DataFrame, most: int | None) -> DataFrame:
+        """``content`` (the smallest id with an equal vector), ``id`` and ``v``, for the first ``most`` ids of each vector."""
+        single = clean(rows).where(F.size("v") == dimension).groupBy("id").agg(F.min("v").alias("v"))
+        same = [F.xxhash64("v").alias("a"), F.xxhash64(F.lit(1), "v").alias("b")]
+        if most:
+            alike = Window.partitionBy("a", "b").orderBy("id")
+            numbered = single.select("id", "v", *same).withColumn("place", F.row_number().over(alike)).where(F.col("place") <= most)
+            return numbered.select(F.min("id").over(Window.partitionBy("a", "b")).alias("content"), "id", "v")
+        hashed = single.select("id", "v", *same)
+        first = hashed.groupBy("a", "b").agg(F.min("id").alias("content"))
+        return hashed.join(first, ["a", "b"]).select("content", "id", "v")
+
+    # A query's own vector may take one of the places, so one more is looked for.
+    held, asked = stored(members(vectors, k + 1)), stored(members(queries, None))
+    indexed, wanted = held.where("id = content").select("id", "v"), asked.where("id = content").select("id", "v")
+    size = indexed.count()
+    count = min(MOST_PIVOTS, max(k, int(PIVOT_FACTOR * size ** (1 / 3))))
+    sample = indexed.orderBy(F.xxhash64("id"), "id").limit(CANDIDATES_PER_PIVOT * count).collect()
+    pivots = spread_pivots(unit_rows(pa.array([r["v"] for r in sample]), dimension), count)
 
     def files(count: int) -> Column:
         @F.arrow_udf("array<int>")
@@ -129,9 +146,10 @@ def nearest(
 
         return F.explode(named("v")).alias("file")
 
-    def search(asked: DataFrame, probes: int) -> DataFrame:
+    def search(wanted: DataFrame, probes: int) -> DataFrame:
+        """``query``, ``content`` and ``score`` of the nearest vectors among those that differ."""
         posted = stored(indexed.select("id", "v", files(POSTS)))
-        looked = stored(asked.select("id", "v", files(probes)))
+        looked = stored(wanted.select("id", "v", files(probes)))
 
         def chunks(rows: DataFrame) -> Column:
             """Parts of about ``CHUNK_ROWS`` that each file is cut into, from one count per pivot."""
@@ -149,22 +167,30 @@ def nearest(
         right = dealt(posted, "row_chunk", "query_chunk", row_chunks, query_chunks).select("id", "v", *cell)
 
         def compare(q: pa.Table, r: pa.Table) -> pa.Table:
-            names = ["query_id", "vec_id", "score"]
+            names = ["query", "content", "score"]
             if not q.num_rows or not r.num_rows:
                 return pa.table([pa.array([], pa.int64()), pa.array([], pa.int64()), pa.array([], pa.float64())], names)
             found = nearest_in_file(
-                unit_rows(q["v"], dimension), q["id"].to_numpy(), unit_rows(r["v"], dimension), r["id"].to_numpy(), k
+                unit_rows(q["v"], dimension), q["id"].to_numpy(), unit_rows(r["v"], dimension), r["id"].to_numpy(), pivots, k + 1
             )
             return pa.table([pa.array(x) for x in found], names)
 
-        found = left.groupBy(*cell).cogroup(right.groupBy(*cell)).applyInArrow(compare, "query_id long, vec_id long, score double")
-        once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        found = left.groupBy(*cell).cogroup(right.groupBy(*cell)).applyInArrow(compare, "query long, content long, score double")
+        once = found.groupBy("query", "content").agg(F.max("score").alias("score"))
+        best = Window.partitionBy("query").orderBy(F.desc("score"), "content")
+        return once.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k + 1).drop("rank")
+
+    def expanded(found: DataFrame) -> DataFrame:
+        """The k nearest rows of each query, from the ids that share the vectors found."""
+        pairs = asked.select(F.col("id").alias("query_id"), F.col("content").alias("query")).join(found, "query")
+        rows = pairs.join(held.select("content", F.col("id").alias("vec_id")), "content").where("query_id != vec_id")
         best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        return once.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
-
-    found = stored(search(asked, min(probes, len(pivots))))
-    full = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
-    short = asked.join(full, "id", "left_anti")
-    if short.isEmpty():
-        return found
-    return found.join(full, F.col("query_id") == F.col("id"), "left_semi").unionByName(search(short, len(pivots)))
+        return rows.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query", "query_id", "rank", "vec_id", "score")
+
+    found = stored(expanded(search(wanted, min(probes, len(pivots)))))
+    full = found.where(F.col("rank") == k).select(F.col("query").alias("id")).distinct()
+    short = wanted.join(full, "id", "left_anti")
+    if len(pivots) > probes and not short.isEmpty():
+        rest = expanded(search(short, len(pivots)))
+        found = found.join(full, F.col("query") == F.col("id"), "left_semi").unionByName(rest)
+    return found.drop("query")

@@ -127,19 +127,27 @@ def lower_bound(lengths: np.ndarray, capacity: int) -> int:
     return int(bound)
 
 
-def pack(items: DataFrame, capacity: int, partition_rows: int = PARTITION_PIECES, max_rounds: int = 8) -> DataFrame:
+def pack(
+    items: DataFrame, capacity: int, partition_rows: int = PARTITION_PIECES, max_rounds: int = 8, stretch: str | None = None
+) -> DataFrame:
     """``items`` with ``sequence_id`` and ``offset``, in few sequences of at most ``capacity``.
 
     Every row has a ``length`` from 1 to ``capacity``; other columns are
     carried along. Offsets are gapless from 0 in each sequence. Partitions hold
     about ``partition_rows`` rows at first, and up to eight times as many when
     they exchange rows.
+
+    ``stretch`` names a column that numbers consecutive parts of an order worth
+    keeping. Each stretch is then packed by itself and exchanges rows only with
+    up to seven others beside it. Sequence ids rise with the stretches; within one they are shuffled.
     """
     plain = [c for c in items.columns if c not in ("sequence_id", "offset")]
     kind = items.select(*plain).schema
     packed_type = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kind) + ", sequence_id long, offset long, open boolean"
 
     def packed(rows: DataFrame, parts: int, turn: int) -> DataFrame:
+        merged = min(turn, 3)  # 2 ** merged stretches or partitions are packed together
+
         def pack_part(table: pa.Table) -> pa.Table:
             part = table["part"][0].as_py()
             table = table.drop_columns(["part"])
@@ -147,13 +155,17 @@ def pack(items: DataFrame, capacity: int, partition_rows: int = PARTITION_PIECES
             lengths = table["length"].to_numpy()
             bins, offsets, room = best_fit(lengths.tolist(), capacity)
             gap = len(room) > lower_bound(lengths, capacity)
-            ids = (turn << 56) + (part << 32) + bins
+            if stretch:
+                shuffled = np.random.default_rng(part).permutation(len(room))[bins]
+                ids = ((part << merged) + shuffled % (1 << merged) << 32) + (turn << 28) + shuffled
+            else:
+                ids = (turn << 56) + (part << 32) + bins
             return table.append_column("sequence_id", pa.array(ids)).append_column("offset", pa.array(offsets)).append_column(
                 "open", pa.array(np.full(len(bins), gap))
             )
 
-        dealt = rows.select(*plain, F.pmod(F.monotonically_increasing_id(), F.lit(parts)).alias("part"))
-        return stored(dealt.groupBy("part").applyInArrow(pack_part, packed_type))
+        part = F.shiftright(stretch, merged) if stretch else F.pmod(F.monotonically_increasing_id(), F.lit(parts))
+        return stored(rows.select(*plain, part.cast("long").alias("part")).groupBy("part").applyInArrow(pack_part, packed_type))
 
     rows = stored(items.select(*plain))
     count, sequences = rows.count(), None
@@ -167,19 +179,22 @@ def pack(items: DataFrame, capacity: int, partition_rows: int = PARTITION_PIECES
         finished.append(result.where("NOT open"))
         unproven = rows = result.where("open")
         count, sequences = unproven.agg(F.count("*"), F.count_distinct("sequence_id")).first()
-        if parts == 1 or not count:
+        if (parts == 1 and not stretch) or not count:
             break
     return reduce(DataFrame.unionByName, [*finished, unproven]).drop("open")
 
 
 def pack_documents(
-    docs: DataFrame, path: str, text: str = "text", key: str = "doc_id", capacity: int = 2048
+    docs: DataFrame, path: str, text: str = "text", key: str = "doc_id", capacity: int = 2048, stretch: Column | None = None
 ) -> DataFrame:
     """Every piece of ``docs`` with its place: ``key``, ``piece``, ``start``, ``length``, ``ids_crc32``, ``sequence_id``, ``offset``.
 
     ``path`` names a tokenizer file that drops white space. Null and empty
     texts are a document of one token, id 0. Rows that repeat are packed each
-    by itself, and the key may be null. Other columns are left out.
+    by itself, and the key may be null. Other columns are left out. With
+    ``stretch``, the documents' order is kept from one stretch to the next, as ``pack`` describes.
     """
-    cut = docs.select(F.col(key).alias("key"), F.inline(pieces(F.col(text), path, capacity)))
-    return pack(cut, capacity).withColumnRenamed("key", key)
+    kept = [F.col(key).alias("key")] + ([] if stretch is None else [stretch.cast("long").alias("stretch")])
+    cut = docs.select(*kept, F.inline(pieces(F.col(text), path, capacity)))
+    packed = pack(cut, capacity) if stretch is None else pack(cut, capacity, stretch="stretch").drop("stretch")
+    return packed.withColumnRenamed("key", key)

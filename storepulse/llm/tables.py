@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storepulse.sources.sinks import checkpoint_root
@@ -28,6 +28,24 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, into: str) -> DataFrame:
+    """``df`` with the number of each row, from 0, in the column ``into``.
+
+    Rows of Parquet files are numbered in the order in which they were written,
+    however the files are read; other rows in the order of partitions.
+    """
+    if df.inputFiles():
+        file = df.metadataColumn("_metadata")
+        part, place = F.struct(F.length(file["file_name"]), file["file_name"]), file["row_index"]
+    else:
+        row = F.monotonically_increasing_id()
+        part, place = F.shiftright(row, 33), row.bitwiseAND((1 << 33) - 1)
+    rows = df.select(F.struct(*df.columns).alias("row"), part.alias("part"), place.alias("place"))
+    sizes = rows.groupBy("part").agg(F.count("*").alias("rows"))
+    before = sizes.select("part", (F.sum("rows").over(Window.orderBy("part")) - F.col("rows")).alias("before"))  # a row per file
+    return rows.join(before, "part").select("row.*", (F.col("before") + F.col("place")).alias(into))
+
+
 def content_key(*columns: Column) -> list[Column]:
     """Two independent 64-bit hashes of ``columns``, named ``key_a`` and ``key_b``.
 
