@@ -65,3 +65,20 @@ def test_stages_take_an_empty_table(spark):
     docs = spark.createDataFrame([], DOCUMENTS)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, "").count() == 0
+
+
+def test_sequences_keep_the_mixture(spark, monkeypatch):
+    """Made-up documents of three sources: every stretch of packed sequences holds them in the mixture's proportions."""
+    monkeypatch.setattr(corpus_pipeline, "STRETCH_DOCS", 300)
+    rng = random.Random(9)
+    sources = ["a"] * 1600 + ["b"] * 800 + ["c"] * 400
+    docs = stored(spark.createDataFrame([(i, invented("aa", rng.randint(5, 300), rng), "aa", s, 1) for i, s in enumerate(sources)], DOCUMENTS))
+    mixed = stored(corpus_pipeline.mixed_sources(spark, docs, ""))
+    packed = corpus_pipeline.packed_sequences(spark, mixed, "").select("doc_id", "sequence_id", "length").collect()
+    assert {r["doc_id"] for r in packed} == set(range(len(sources)))
+    by_sequence = sorted((r["sequence_id"], sources[r["doc_id"]]) for r in packed)
+    weight = {s: sources.count(s) ** 0.7 for s in "abc"}
+    for start in range(0, 1800, 300):  # before a source runs out
+        part = [s for _, s in by_sequence[start : start + 300]]
+        for s in "abc":
+            assert abs(part.count(s) / 300 - weight[s] / sum(weight.values())) < 0.1
