@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from storepulse.llm import language_id, line_dedup, mixing, packing, simhash
 from storepulse.llm.queries import tokenizer_file
-from storepulse.llm.tables import content_key, read_table, stored
+from storepulse.llm.tables import content_key, numbered, read_table, stored
+
+STRETCH_DOCS = 8192
 
 
 def free_name(docs: DataFrame, name: str) -> str:
@@ -27,6 +29,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Documents whose language is clear; texts without letters and close calls go.
 
     The dictionaries are learned from a bounded sample of the labelled documents.
+    Null texts have no letters; rows that repeat share one verdict.
     """
     model = language_id.dictionaries(language_id.sample_texts(docs))
     return docs.where(language_id.accepted(language_id.language(F.col("text"), model)))
@@ -55,14 +58,24 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, stored in the order of a mixture in which small sources get more room than their size gives them."""
+    """All documents, stored in the order of a mixture in which small sources get more room than their size gives them.
+
+    Documents without a source are a source of their own; rows that repeat all stay.
+    """
     mix = free_name(docs, "mix")
     return mixing.mixed(docs, into=mix).orderBy(f"{mix}.slot", f"{mix}.place").select(docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every document's tokens in training sequences of 2048 tokens."""
-    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    """The place of every document's tokens in training sequences of 2048 tokens.
+
+    Sequences in the order of their ids hold the mixture: documents are packed
+    in stretches of the order in which they were stored. Null texts are a
+    document of one token, and each of several equal rows is packed by itself.
+    """
+    number = free_name(docs, "number")
+    ordered = numbered(docs, number)
+    return packing.pack_documents(ordered, tokenizer_file("word_bpe_49k.json"), stretch=F.expr(f"`{number}` div {STRETCH_DOCS}"))
 
 
 STAGES = [
