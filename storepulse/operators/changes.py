@@ -142,9 +142,9 @@ def order_records(changes: DataFrame) -> DataFrame:
     return order_records_from_images(topic_images(changes, ORDER_INFO))
 
 
-def order_rejects(changes: DataFrame) -> DataFrame:
+def order_rejects(imgs: DataFrame) -> DataFrame:
     """Order after-images without id or with an invalid creation time."""
-    raw = _order_fields(topic_images(changes, ORDER_INFO))
+    raw = _order_fields(imgs)
     out = raw.select("seq", "row_pos", _order_reason().alias("reason"), C.utc_date(C.epoch_ms("arrival_ts")).alias("dt"))
     return out.where(F.col("reason").isNotNull()).distinct()
 
@@ -163,15 +163,19 @@ def typed_lines(imgs: DataFrame) -> DataFrame:
     return raw.withColumn("order_price", C.to_amount("order_price")).withColumn("sku_num", C.to_int("sku_num"))
 
 
-def order_line_records(changes: DataFrame) -> DataFrame:
+def order_line_records_from_images(imgs: DataFrame) -> DataFrame:
     """Typed order lines, one per line id (greatest (seq, row_pos) wins)."""
-    lines = typed_lines(topic_images(changes, ORDER_DETAIL))
-    return _latest_by_id(lines).select(*ORDER_LINE_COLUMNS)
+    return _latest_by_id(typed_lines(imgs)).select(*ORDER_LINE_COLUMNS)
+
+
+def order_line_records(changes: DataFrame) -> DataFrame:
+    """Typed order lines of the change feed, one per line id."""
+    return order_line_records_from_images(topic_images(changes, ORDER_DETAIL))
 
 
-def order_line_rejects(changes: DataFrame) -> DataFrame:
+def order_line_rejects(imgs: DataFrame) -> DataFrame:
     """Order-line after-images without id or order id."""
-    raw = _line_fields(topic_images(changes, ORDER_DETAIL))
+    raw = _line_fields(imgs)
     bad = F.col("id").isNull() | F.col("order_id").isNull()
     out = raw.where(bad).select("seq", "row_pos", F.lit("no_id").alias("reason"), C.utc_date(C.epoch_ms("arrival_ts")).alias("dt"))
     return out.distinct()
@@ -195,34 +199,19 @@ def user_change_records(changes: DataFrame) -> DataFrame:
     return user_records_from_images(topic_images(changes, USER_INFO)).distinct()
 
 
-def user_rejects(changes: DataFrame) -> DataFrame:
+def user_rejects(imgs: DataFrame) -> DataFrame:
     """User after-images without id."""
-    raw = _user_fields(topic_images(changes, USER_INFO))
+    raw = _user_fields(imgs)
     out = raw.where(F.col("id").isNull()).select(
         "seq", "row_pos", F.lit("no_id").alias("reason"), C.utc_date(C.epoch_ms("arrival_ts")).alias("dt")
     )
     return out.distinct()
 
 
-def parse_order_topic(values: DataFrame) -> DataFrame:
-    """Bind published order messages (``value`` JSON) with the topic schema."""
-    return values.select("seq", "row_pos", "arrival_ts", F.from_json("value", schemas.ORDER_TOPIC).alias("r")).select(
-        "seq", "row_pos", "arrival_ts", "r.*"
-    )
-
-
-def parse_order_line_topic(values: DataFrame) -> DataFrame:
-    """Bind published order-line messages with the topic schema."""
-    return values.select("seq", "row_pos", "arrival_ts", F.from_json("value", schemas.ORDER_LINE_TOPIC).alias("r")).select(
-        "seq", "row_pos", "arrival_ts", "r.*"
-    )
-
-
-def parse_user_topic(values: DataFrame) -> DataFrame:
-    """Bind published user messages with the topic schema."""
-    return values.select("seq", "row_pos", "arrival_ts", F.from_json("value", schemas.USER_TOPIC).alias("r")).select(
-        "seq", "row_pos", "arrival_ts", "r.*"
-    )
+def published_images(published: DataFrame, topic: str) -> DataFrame:
+    """After-images of one topic, from published messages read with the topic's schema."""
+    rows = published.where(F.col("topic") == topic)
+    return rows.select("seq", "row_pos", "topic", "arrival_ts", F.from_json("value", schemas.CHANGE_TOPICS[topic]).alias("image"))
 
 
 def order_status_updates(changes: DataFrame) -> DataFrame:

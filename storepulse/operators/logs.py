@@ -141,8 +141,8 @@ def stamp_and_route(logs: DataFrame) -> DataFrame:
 
     ``value`` is the original object with ``ts`` set to the receive time in
     epoch ms; every other key keeps its value and JSON type, and of a repeated
-    key the last value stays. Adds
-    ``is_object`` so callers can split off the quarantined messages.
+    key the last value stays. Adds ``is_object`` so callers can split off the
+    quarantined messages, whose ``value`` is the body as it came.
     """
     df = with_stamp(logs).withColumn("_object", whole_object(F.col("body"), "map<string, variant>"))
     obj = F.col("_object")
@@ -158,7 +158,7 @@ def stamp_and_route(logs: DataFrame) -> DataFrame:
     return df.select(
         "seq",
         topic.alias("topic"),
-        F.to_json(stamped).alias("value"),
+        F.coalesce(F.to_json(stamped), "body").alias("value"),
         "received_at",
         "log_date",
         obj.isNotNull().alias("is_object"),
@@ -186,22 +186,18 @@ QUARANTINE = "quarantine"
 def stamped_messages(logs: DataFrame) -> DataFrame:
     """All messages, one per ``seq``, routed to ``startup``, ``event`` or ``quarantine``.
 
-    Bodies that are not JSON objects go to the quarantine (dead-letter)
-    topic with a null ``value``, so one pass and one write publish both the
-    routed messages and the rejects.
+    Bodies that are not JSON objects go to the quarantine (dead-letter) topic
+    as they came, so one pass and one write publish both the routed messages
+    and the rejects.
     """
     s = stamp_and_route(logs)
     topic = F.when(F.col("is_object"), F.col("topic")).otherwise(F.lit(QUARANTINE))
     return one_per_seq(s.select("seq", topic.alias("topic"), "value", "received_at", "log_date"))
 
 
-def read_startup_topic(values: DataFrame) -> DataFrame:
-    """Bind published startup messages (``value`` JSON text) with the topic schema."""
-    rec = F.from_json("value", schemas.STARTUP_TOPIC)
-    return values.select("seq", rec.alias("r")).select("seq", "r.*")
-
-
-def read_event_topic(values: DataFrame) -> DataFrame:
-    """Bind published event messages (``value`` JSON text) with the topic schema."""
-    rec = F.from_json("value", schemas.EVENT_TOPIC)
-    return values.select("seq", rec.alias("r")).select("seq", "r.*")
+def read_messages(published: DataFrame) -> DataFrame:
+    """Published messages bound with the keys of the startup and event topics, in the shape of ``parse_bodies``."""
+    value = F.from_json("value", schemas.LOG_TOPIC)
+    df = with_stamp(published).withColumn("is_object", F.col("topic") != QUARANTINE)
+    df = df.withColumn("_b", F.when(F.col("is_object"), value))
+    return df.select("seq", "received_at", "ts", "log_date", "log_hour", "is_object", *[F.col("_b").getField(k).alias(k) for k in schemas.LOG_BODY_KEYS])

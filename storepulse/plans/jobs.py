@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from storepulse import schemas
 from storepulse.functions import columns as C
 from storepulse.operators import activity, alerts, approx, buyers, changes, graph, logs, models, revenue, sales, search
-from storepulse.plans import reports
+from storepulse.plans import refresh, reports
 from storepulse.sources import sinks, tables
 
 DAY = "2024-05-07"
@@ -39,6 +39,8 @@ _STORED = {
         ", ".join(f"{c} string" if c != "total_amount" else "total_amount double" for c in schemas.ORDER_TEXT_COLUMNS)
         + ", create_date date, create_hour string, seq bigint, arrival_ts timestamp",
     ),
+    "log_topics": (["app_logs"], "seq bigint, value string, received_at timestamp, log_date date, topic string"),
+    "change_topics": (["db_changes"], "seq bigint, row_pos int, value string, arrival_ts timestamp, topic string"),
     "startup_records": (
         ["app_logs"],
         "seq bigint, mid string, uid string, appid string, area string, os string, ch string, type string, vs string, "
@@ -92,20 +94,30 @@ def alert_table(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- log ingest
 
 
+def _publish_logs(spark: SparkSession, base: str) -> None:
+    messages = logs.stamped_messages(tables.app_logs(spark, base))
+    sinks.overwrite_table(spark, messages, _stored_path(spark, base, "log_topics"), "topic")
+
+
+def log_topics(spark: SparkSession, base: str) -> DataFrame:
+    """The published app logs with their topic (published first when missing).
+
+    Topics belong to one state of the input: a replaced input gets new ones.
+    """
+    return _stored(spark, base, "log_topics", _publish_logs)
+
+
 def log_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Stamp and route every app log; archive it by day and publish it to its topic."""
-    msgs = logs.stamped_messages(tables.app_logs(spark, base))
-    topics_path = sinks.table_location(spark, base, "log_topics")
-    sinks.publish_topics(msgs.select("seq", "value", "received_at", "log_date", "topic"), topics_path, fmt="parquet")
-    published = sinks.read_table(spark, topics_path)
-    routed = published.where(F.col("topic") != logs.QUARANTINE)
-    sinks.archive_text(routed, sinks.table_location(spark, base, "log_archive"), "value", "log_date")
+    routed = log_topics(spark, base).where(F.col("topic") != logs.QUARANTINE)
+    archive = sinks.table_location(spark, base, "log_archive", [tables.input_path(base, "app_logs")])
+    sinks.archive_text(routed, archive, "value", "log_date")
     return routed.select("seq", "topic", "value", "received_at", "log_date")
 
 
 def _build_record_tables(spark: SparkSession, base: str) -> None:
-    """Parse every app log once and store startups, events and quarantined messages by day."""
-    parsed = logs.one_per_seq(logs.parse_bodies(tables.app_logs(spark, base))).persist(StorageLevel.MEMORY_AND_DISK)
+    """Read the published app logs once and store startups, events and quarantined messages by day."""
+    parsed = logs.read_messages(log_topics(spark, base)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         startups, events, rejects = logs.split_records(parsed)
         sinks.overwrite_table(spark, rejects, _stored_path(spark, base, "log_rejects"), "dt")
@@ -149,37 +161,74 @@ def log_reject_table(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------------- change ingest
 
 
+def _publish_changes(spark: SparkSession, base: str) -> None:
+    records, rejects = changes.change_ingest(tables.db_changes(spark, base))
+    sinks.write_partitions(rejects, _reject_path(spark, base, "change"), ["topic"])
+    sinks.overwrite_table(spark, records.select("seq", "row_pos", "value", "arrival_ts", "topic"), _stored_path(spark, base, "change_topics"), "topic")
+
+
+def change_topics(spark: SparkSession, base: str) -> DataFrame:
+    """The published changes with their topic (published first when missing)."""
+    return _stored(spark, base, "change_topics", _publish_changes)
+
+
+def _images(spark: SparkSession, base: str, topic: str) -> DataFrame:
+    return changes.published_images(change_topics(spark, base), topic)
+
+
+def _reject_path(spark: SparkSession, base: str, name: str) -> str:
+    return sinks.table_location(spark, base, f"{name}_rejects", [tables.input_path(base, "db_changes")])
+
+
+def _orders(spark: SparkSession, base: str) -> DataFrame:
+    return changes.order_records_from_images(_images(spark, base, changes.ORDER_INFO))
+
+
+def _order_lines(spark: SparkSession, base: str) -> DataFrame:
+    return changes.order_line_records_from_images(_images(spark, base, changes.ORDER_DETAIL))
+
+
+def _user_changes(spark: SparkSession, base: str) -> DataFrame:
+    return changes.user_records_from_images(_images(spark, base, changes.USER_INFO))
+
+
 def change_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Split the change feed into order, order-line and user topics."""
-    records, rejects = changes.change_ingest(tables.db_changes(spark, base))
-    topics_path = sinks.table_location(spark, base, "change_topics")
-    sinks.publish_topics(records, topics_path, fmt="parquet")
-    sinks.write_partitions(rejects, sinks.table_location(spark, base, "change_rejects"), ["topic"])
-    out = sinks.read_table(spark, topics_path)
-    return out.select("seq", F.col("row_pos").cast("int"), "topic", "value", "arrival_ts")
+    return change_topics(spark, base).select("seq", "row_pos", "topic", "value", "arrival_ts")
 
 
 def order_records(spark: SparkSession, base: str) -> DataFrame:
-    return changes.order_records(tables.db_changes(spark, base))
+    """Typed orders, one per id; rows without id or valid creation time are stored as rejects."""
+    sinks.overwrite_table(spark, changes.order_rejects(_images(spark, base, changes.ORDER_INFO)), _reject_path(spark, base, "order"), "dt")
+    return _orders(spark, base)
 
 
 def order_line_records(spark: SparkSession, base: str) -> DataFrame:
-    return changes.order_line_records(tables.db_changes(spark, base))
+    """Typed order lines, one per id; rows without id or order id are stored as rejects."""
+    sinks.overwrite_table(spark, changes.order_line_rejects(_images(spark, base, changes.ORDER_DETAIL)), _reject_path(spark, base, "order_line"), "dt")
+    return _order_lines(spark, base)
 
 
 def user_change_records(spark: SparkSession, base: str) -> DataFrame:
-    return changes.user_change_records(tables.db_changes(spark, base))
+    """Five-field user records, one per change; rows without id are stored as rejects."""
+    sinks.overwrite_table(spark, changes.user_rejects(_images(spark, base, changes.USER_INFO)), _reject_path(spark, base, "user"), "dt")
+    return _user_changes(spark, base)
+
+
+def daily_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Bring the daily-active, order and user tables up to date day by day; what each day added and replaced."""
+    store = sinks.table_location(spark, base, "refreshed", [tables.input_path(base, name) for name in ("app_logs", "db_changes")])
+    return refresh.refresh(spark, store, tables.app_logs(spark, base), tables.db_changes(spark, base))
 
 
 def reject_summary(spark: SparkSession, base: str) -> DataFrame:
     """Quarantined rows per source, reason and day."""
     lg = log_reject_table(spark, base).select(F.lit("app_logs").alias("source"), "reason", "dt")
-    ch = tables.db_changes(spark, base)
     parts = [
         lg,
-        changes.order_rejects(ch).select(F.lit("order_info").alias("source"), "reason", "dt"),
-        changes.order_line_rejects(ch).select(F.lit("order_detail").alias("source"), "reason", "dt"),
-        changes.user_rejects(ch).select(F.lit("user_info").alias("source"), "reason", "dt"),
+        changes.order_rejects(_images(spark, base, changes.ORDER_INFO)).select(F.lit("order_info").alias("source"), "reason", "dt"),
+        changes.order_line_rejects(_images(spark, base, changes.ORDER_DETAIL)).select(F.lit("order_detail").alias("source"), "reason", "dt"),
+        changes.user_rejects(_images(spark, base, changes.USER_INFO)).select(F.lit("user_info").alias("source"), "reason", "dt"),
     ]
     allr = parts[0]
     for p in parts[1:]:
@@ -232,8 +281,7 @@ def new_devices(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dedup_stage_counts(spark: SparkSession, base: str) -> DataFrame:
-    parsed = logs.one_per_seq(logs.parse_bodies(tables.app_logs(spark, base)))
-    return activity.dedup_stage_counts(parsed)
+    return activity.dedup_stage_counts(logs.read_messages(log_topics(spark, base)))
 
 
 def dau_by_segment(spark: SparkSession, base: str) -> DataFrame:
@@ -316,10 +364,8 @@ def account_device_rings(spark: SparkSession, base: str) -> DataFrame:
 
 def order_table(spark: SparkSession, base: str) -> DataFrame:
     """Maintain the order table: upsert orders by id into creation-day partitions."""
-    ch = tables.db_changes(spark, base)
-    sinks.overwrite_table(spark, changes.order_rejects(ch), sinks.table_location(spark, base, "order_rejects"), "dt")
     path = _stored_path(spark, base, "order_table")
-    return sinks.upsert_partitions(spark, changes.order_records(ch), path, ["id"], "create_date", [F.col("seq")])
+    return sinks.upsert_partitions(spark, order_records(spark, base), path, ["id"], "create_date", [F.col("seq")])
 
 
 def gmv_total(spark: SparkSession, base: str, day: str = DAY) -> DataFrame:
@@ -363,9 +409,7 @@ def dashboard_request_answers(spark: SparkSession, base: str) -> DataFrame:
 
 def user_dimension(spark: SparkSession, base: str, buckets: int = 16) -> DataFrame:
     """Maintain the user dimension: latest row per user, upserted by id."""
-    ch = tables.db_changes(spark, base)
-    sinks.overwrite_table(spark, changes.user_rejects(ch), sinks.table_location(spark, base, "user_rejects"), "dt")
-    dim = sales.user_dimension(changes.user_change_records(ch))
+    dim = sales.user_dimension(user_change_records(spark, base))
     keyed = dim.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)))
     path = sinks.table_location(spark, base, "user_dimension")
     out = sinks.upsert_partitions(spark, keyed, path, ["id"], "bucket", [F.col("seq"), F.col("row_pos")])
@@ -373,8 +417,7 @@ def user_dimension(spark: SparkSession, base: str, buckets: int = 16) -> DataFra
 
 
 def _resolved(spark, base):
-    ch = tables.db_changes(spark, base)
-    dim = sales.user_dimension(changes.user_change_records(ch))
+    dim = sales.user_dimension(_user_changes(spark, base))
     return sales.resolved_users(dim, tables.user_snapshot(spark, base))
 
 
@@ -383,18 +426,15 @@ def resolved_users(spark: SparkSession, base: str) -> DataFrame:
 
 
 def order_line_pairs(spark: SparkSession, base: str) -> DataFrame:
-    ch = tables.db_changes(spark, base)
-    return sales.order_line_pairs(changes.order_records(ch), changes.order_line_records(ch))
+    return sales.order_line_pairs(_orders(spark, base), _order_lines(spark, base))
 
 
 def order_line_join(spark: SparkSession, base: str) -> DataFrame:
-    ch = tables.db_changes(spark, base)
-    return sales.order_line_join(changes.order_records(ch), changes.order_line_records(ch))
+    return sales.order_line_join(_orders(spark, base), _order_lines(spark, base))
 
 
 def _sales(spark, base, as_of=AS_OF, bound_s=sales.JOIN_BOUND_S):
-    ch = tables.db_changes(spark, base)
-    return sales.sale_detail(changes.order_records(ch), changes.order_line_records(ch), _resolved(spark, base), as_of, bound_s)
+    return sales.sale_detail(_orders(spark, base), _order_lines(spark, base), _resolved(spark, base), as_of, bound_s)
 
 
 def _sale_table_path(spark, base, as_of=AS_OF):
@@ -467,7 +507,7 @@ def user_export_jdbc(spark: SparkSession, base: str, url: str | None = None, tab
 
 
 def sku_tokens(spark: SparkSession, base: str) -> DataFrame:
-    return search.sku_tokens(changes.order_line_records(tables.db_changes(spark, base)))
+    return search.sku_tokens(_order_lines(spark, base))
 
 
 def keyword_match_all(spark: SparkSession, base: str, day: str = DAY, keyword: str = KEYWORD) -> DataFrame:
@@ -580,12 +620,12 @@ def orders_by_channel(spark: SparkSession, base: str) -> DataFrame:
 
 def bought_together(spark: SparkSession, base: str) -> DataFrame:
     """Products bought together in one order, and how much more often than by chance."""
-    return buyers.bought_together(changes.order_line_records(tables.db_changes(spark, base)))
+    return buyers.bought_together(_order_lines(spark, base))
 
 
 def product_recommendations(spark: SparkSession, base: str, top: int = 5) -> DataFrame:
     """Products that buyers have not bought yet but that go with what they bought."""
-    return buyers.product_recommendations(order_table_df(spark, base), changes.order_line_records(tables.db_changes(spark, base)), top)
+    return buyers.product_recommendations(order_table_df(spark, base), _order_lines(spark, base), top)
 
 
 def user_history(spark: SparkSession, base: str) -> DataFrame:
@@ -595,7 +635,7 @@ def user_history(spark: SparkSession, base: str) -> DataFrame:
 
 def buyer_database_lookup(spark: SparkSession, base: str, url: str, table: str) -> DataFrame:
     """Buyers that the change feed has not shown, looked up in the relational user table ``table`` for all orders at once."""
-    dimension = sales.user_dimension(changes.user_change_records(tables.db_changes(spark, base)))
+    dimension = sales.user_dimension(_user_changes(spark, base))
     users = sinks.read_jdbc_parts(spark, url, table, "id")
     return buyers.unseen_buyers(order_table_df(spark, base), dimension, users)
 

@@ -64,8 +64,8 @@ USER_TEXT_COLUMNS = ["id", "login_name", "user_level", "birthday", "gender"]
 ORDER_TOPIC = T.StructType([T.StructField(c, T.StringType()) for c in ORDER_TEXT_COLUMNS])
 ORDER_LINE_TOPIC = T.StructType([T.StructField(c, T.StringType()) for c in ORDER_LINE_TEXT_COLUMNS])
 USER_TOPIC = T.StructType([T.StructField(c, T.StringType()) for c in USER_TEXT_COLUMNS])
-STARTUP_TOPIC = T.StructType([T.StructField(c, T.StringType()) for c in STARTUP_KEYS] + [T.StructField("ts", T.LongType())])
-EVENT_TOPIC = T.StructType([T.StructField(c, T.StringType()) for c in EVENT_KEYS] + [T.StructField("ts", T.LongType())])
+CHANGE_TOPICS = {"order_info": ORDER_TOPIC, "order_detail": ORDER_LINE_TOPIC, "user_info": USER_TOPIC}
+LOG_TOPIC = T.StructType([T.StructField(c, T.StringType()) for c in LOG_BODY_KEYS])
 
 SALE_DETAIL_COLUMNS = [
     "order_detail_id",

@@ -48,7 +48,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 # Bumped whenever a stored table's layout or meaning changes, so tables
 # written by an older release are never read as current.
-TABLE_LAYOUT = "1"
+TABLE_LAYOUT = "2"
 
 
 def input_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
@@ -110,19 +110,19 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def preferred_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], latest: bool = True) -> DataFrame:
+def preferred_per_key(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], latest: bool = True, least: Sequence[str] = ()
+) -> DataFrame:
     """One row per key: the row with the greatest (or least) ``order`` value.
 
-    A hash aggregate with map-side partial aggregation, so repeated keys
-    collapse before the shuffle and a hot key never gathers its rows in one
-    task.
+    Columns named in ``least`` take the smallest value among the key's rows
+    instead. A hash aggregate with map-side partial aggregation, so repeated
+    keys collapse before the shuffle and a hot key never gathers its rows in
+    one task.
     """
-    others = [c for c in df.columns]
     pick = F.max_by if latest else F.min_by
-    row = F.struct(*[F.col(c) for c in others])
-    key_order = F.struct(*order)
-    agg = df.groupBy(*keys).agg(pick(row, key_order).alias("_row"))
-    return agg.select("_row.*")
+    agg = df.groupBy(*keys).agg(pick(F.struct(*df.columns), F.struct(*order)).alias("_row"), *[F.min(c).alias(f"_{c}") for c in least])
+    return agg.select(*[F.col(f"_{c}").alias(c) if c in least else F.col("_row").getField(c).alias(c) for c in df.columns])
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str], fmt: str = "parquet") -> None:
@@ -142,6 +142,53 @@ def empty_partition(rows: DataFrame, path: str, partition_col: str, value) -> No
     rows.drop(partition_col).limit(0).write.mode("overwrite").parquet(folder)
 
 
+KEY_BUCKETS = 32
+
+
+class KeyIndex:
+    """Which partition of a table holds each key, for tables whose keys may change partition.
+
+    A narrow table beside the indexed one, bucketed by key. Looking up or
+    moving the keys of a batch reads and writes only their buckets, however
+    large the table is. A table without an index gets one at first use.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], partition_col: str, schema):
+        self.spark, self.table, self.path = spark, path, path.rstrip("/") + "-keys"
+        self.keys, self.home = list(keys), partition_col
+        self.fields = ", ".join(f"`{c}` {schema[c].dataType.simpleString()}" for c in [*self.keys, self.home]) + ", key_bucket int"
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(KEY_BUCKETS)).cast("int")
+        return rows.select(*self.keys, self.home).withColumn("key_bucket", bucket)
+
+    def _entries(self, rows: DataFrame) -> DataFrame:
+        """The entries in the buckets of the keys in ``rows``."""
+        buckets = [r[0] for r in self._bucketed(rows).select("key_bucket").distinct().collect()]
+        return self.spark.read.schema(self.fields).parquet(self.path).where(F.col("key_bucket").isin(buckets))
+
+    def homes(self, rows: DataFrame) -> list:
+        """The partitions that hold the keys in ``rows`` so far."""
+        if not _exists(self.spark, self.table):
+            return []
+        if not is_complete(self.spark, self.path):
+            stored = self.spark.read.schema(self.fields).parquet(self.table)
+            write_partitions(self._bucketed(stored), self.path, ["key_bucket"])
+            mark_committed(self.spark, self.path)
+        found = self._entries(rows).join(rows.select(*self.keys).distinct(), self.keys, "left_semi")
+        return [r[0] for r in found.select(self.home).distinct().collect()]
+
+    def remember(self, rows: DataFrame, merged: DataFrame) -> None:
+        """Note where the keys in ``rows`` are in ``merged``, the rewritten partitions."""
+        keys = rows.select(*self.keys).distinct()
+        new = self._bucketed(merged.join(keys, self.keys, "left_semi"))
+        if is_complete(self.spark, self.path):
+            kept = self._entries(rows).join(keys, self.keys, "left_anti")
+            new = kept.unionByName(new).checkpoint(eager=True)
+        write_partitions(new, self.path, ["key_bucket"])
+        mark_committed(self.spark, self.path)
+
+
 def upsert_partitions(
     spark: SparkSession,
     updates: DataFrame,
@@ -151,43 +198,47 @@ def upsert_partitions(
     order: Sequence[Column],
     latest: bool = True,
     moving: bool = False,
+    least: Sequence[str] = (),
+    newer_wins: bool = True,
 ) -> DataFrame:
     """Upsert ``updates`` into the Parquet table at ``path``; return the table.
 
     Rows are matched on ``keys``; among the stored and new rows of a key the
-    one preferred by ``order`` (greatest when ``latest``) is kept whole. Only
+    one preferred by ``order`` (greatest when ``latest``) is kept whole, but
+    for the columns in ``least``, which take their smallest value. Where
+    ``order`` ties, the new row replaces the stored one if ``newer_wins``. Only
     partitions that receive rows are read and rewritten. With ``moving``, a
-    key's newer row may belong to another partition; the partitions that hold
-    the updated keys so far are then looked up and rewritten too.
+    key's newer row may belong to another partition; a ``KeyIndex`` then tells
+    which partitions hold the updated keys so far, and these are rewritten too.
     """
     checkpoint_root(spark)
     schema = updates.schema
     upd = updates.persist(StorageLevel.MEMORY_AND_DISK)
+    index = KeyIndex(spark, path, keys, partition_col, schema) if moving else None
     try:
         touched = [r[0] for r in upd.select(partition_col).distinct().collect()]
-        if moving and _exists(spark, path):
-            homes = spark.read.schema(schema).parquet(path).select(*keys, partition_col).join(upd.select(*keys).distinct(), list(keys), "left_semi")
-            touched = list({*touched, *(r[0] for r in homes.select(partition_col).distinct().collect())})
-        # Stored rows rank below new ones when ``order`` ties, so a rerun with
-        # fresher values replaces the stored row.
-        tie = F.col("_src") if latest else -F.col("_src")
+        if not touched:
+            return read_table(spark, path, schema)
+        if index:
+            touched = list({*touched, *index.homes(upd)})
+        tie = F.col("_src") if latest == newer_wins else -F.col("_src")
         ranked = list(order) + [tie]
         new_rows = upd.withColumn("_src", F.lit(1))
         stored_parts = _stored_partitions(spark, path, partition_col, touched)
         if stored_parts:
             stored = spark.read.schema(schema).parquet(path).where(F.col(partition_col).isin(stored_parts))
-            merged = preferred_per_key(stored.withColumn("_src", F.lit(0)).unionByName(new_rows), keys, ranked, latest)
+            merged = preferred_per_key(stored.withColumn("_src", F.lit(0)).unionByName(new_rows), keys, ranked, latest, least)
             # The result replaces files it was read from: cut the lineage first.
             merged = merged.select(*schema.names).checkpoint(eager=True)
         else:
-            merged = preferred_per_key(new_rows, keys, ranked, latest).select(*schema.names)
-        if touched:
-            write_partitions(merged, path, [partition_col])
-            if moving:
-                filled = {r[0] for r in merged.select(partition_col).distinct().collect()}
-                for value in set(touched) - filled:  # its last rows have moved away
-                    empty_partition(merged, path, partition_col, value)
-            mark_committed(spark, path)
+            merged = preferred_per_key(new_rows, keys, ranked, latest, least).select(*schema.names)
+        write_partitions(merged, path, [partition_col])
+        if index:
+            filled = {r[0] for r in merged.select(partition_col).distinct().collect()}
+            for value in set(touched) - filled:  # its last rows have moved away
+                empty_partition(merged, path, partition_col, value)
+            index.remember(upd, merged)
+        mark_committed(spark, path)
     finally:
         upd.unpersist()
     return read_table(spark, path, schema)
@@ -241,23 +292,6 @@ def archive_text(df: DataFrame, path: str, value_col: str, partition_col: str) -
     write_partitions(df.select(F.col(value_col).alias("value"), partition_col), path, [partition_col], fmt="text")
 
 
-def publish_topics(df: DataFrame, path: str, topic_col: str = "topic", fmt: str = "parquet") -> None:
-    """Publish rows to per-topic folders (a file-based topic).
-
-    Each topic folder a batch fills is replaced whole, so a rerun adds no
-    second copy. With a Kafka connector on the class path the same rows can
-    be sent with ``df.selectExpr("topic", "value").write.format("kafka")``.
-    """
-    write_partitions(df, path, [topic_col], fmt=fmt)
-
-
-def read_topic(spark: SparkSession, path: str, topic: str, schema) -> DataFrame:
-    """Read one file-based topic with its declared value schema."""
-    topic_path = os.path.join(path, f"topic={topic}")
-    raw = spark.read.schema(schema).json(topic_path)
-    return raw
-
-
 def jdbc_driver(url: str) -> dict[str, str]:
     """The driver option for a database URL.
 

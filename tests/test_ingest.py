@@ -118,15 +118,13 @@ def test_order_parsing_amount_time_and_phone(spark):
     assert got["1"].total_amount == 99.0 and got["1"].seq == 7
     assert got["2"].total_amount == 7.0 and got["2"].consignee_tel == "*******" and got["2"].create_hour == "23"
     assert got["6"].total_amount is None and got["6"].consignee_tel is None
-    reasons = {(r.seq, r.reason) for r in changes.order_rejects(df).collect()}
+    reasons = {(r.seq, r.reason) for r in changes.order_rejects(changes.topic_images(df, changes.ORDER_INFO)).collect()}
     assert reasons == {(3, "bad_create_time"), (4, "bad_create_time"), (5, "no_id")}
 
 
 def test_published_startups_read_back_with_the_topic_schema(spark):
     rows = [(1, '{"type":"startup","mid":"a","uid":7,"vs":"1.2","ts":5}'), (2, '{"type":"event","mid":"a","evid":"coupon"}')]
     routed, _ = logs.log_ingest(app_logs(spark, rows))
-    topic = logs.read_startup_topic(routed.where("topic = 'startup'"))
-    got = [(r.seq, r.mid, r.uid, r.vs, r.ts) for r in topic.collect()]
-    assert got == [(1, "a", "7", "1.2", int(T0.replace(second=1).timestamp() * 1000))]
-    events = logs.read_event_topic(routed.where("topic = 'event'")).collect()
-    assert [(r.seq, r.evid) for r in events] == [(2, "coupon")]
+    got = {r.seq: r for r in logs.read_messages(routed).collect()}
+    assert (got[1].mid, got[1].uid, got[1].vs, got[1].ts) == ("a", "7", "1.2", int(T0.replace(second=1).timestamp() * 1000))
+    assert (got[2].type, got[2].evid) == ("event", "coupon")
