@@ -334,7 +334,7 @@ def qualifying_windows(spark: SparkSession, base: str) -> DataFrame:
 
 def coupon_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Detect coupon abuse and upsert alerts by id into the alert table."""
-    found = alerts.throttle_alerts(alerts.qualifying_windows(event_table(spark, base))).select(*schemas.ALERT_COLUMNS)
+    found = alerts.alerts_of_panes(alerts.pane_summaries(event_table(spark, base))).select(*schemas.ALERT_COLUMNS)
     path = _stored_path(spark, base, "coupon_alerts")
     return sinks.upsert_partitions(spark, found, path, ["alert_id"], "dt", [F.col("ts")])
 
