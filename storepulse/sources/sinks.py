@@ -272,7 +272,7 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.parquet(path)
-    return df.select(*schema.names) if schema is not None else df
+    return df if schema is None or isinstance(schema, str) else df.select(*schema.names)
 
 
 def overwrite_table(spark: SparkSession, df: DataFrame, path: str, partition_col: str) -> DataFrame:

@@ -123,3 +123,29 @@ def test_ingest_jobs_take_logs_with_white_space_around(spark, tmp_path):
     assert sorted(r["seq"] for r in jobs.log_ingest(spark, str(tmp_path)).collect()) == list(range(8))
     assert sorted(r["seq"] for r in jobs.startup_records(spark, str(tmp_path)).collect()) == [0, 2, 4, 6]
     assert sorted(r["seq"] for r in jobs.event_records(spark, str(tmp_path)).collect()) == [1, 3, 5, 7]
+
+
+def test_the_order_stream_keeps_its_rejects(spark, tmp_path):
+    batches = [[order(1, "a", "1", "2024-05-01 10:00:00"), order(2, "b", "1", "n/a"), order(3, None, "1", "2024-05-01 10:00:00")]]
+    replay(spark, tmp_path, "db_changes", batches, lambda raw: streams.order_table_stream(raw, f"{tmp_path}/t", f"{tmp_path}/ck"))
+    rejects = spark.read.parquet(f"{tmp_path}/t-rejects").collect()
+    assert sorted((r["seq"], r["reason"]) for r in rejects) == [(2, "bad_create_time"), (3, "no_id")]
+
+
+def test_totals_are_right_after_a_batch_that_failed_halfway(spark, tmp_path, monkeypatch):
+    launch = lambda raw: streams.gmv_stream_totals(raw, f"{tmp_path}/gmv", f"{tmp_path}/ck")
+    replay(spark, tmp_path, "db_changes", [[order(1, "a", "10", "2024-05-01 10:00:00"), order(2, "b", "1", "2024-05-01 10:00:00")]], launch)
+    write = sinks.write_partitions
+
+    def failing(df, path, *args, **kw):
+        if path == f"{tmp_path}/gmv":
+            raise OSError("made up: the store is away")
+        write(df, path, *args, **kw)
+
+    monkeypatch.setattr(sinks, "write_partitions", failing)
+    with pytest.raises(Exception, match="the store is away"):  # the orders are stored by then, the totals aren't
+        replay(spark, tmp_path, "db_changes", [[order(3, "a", "25", "2024-05-02 11:00:00")]], launch)
+    monkeypatch.undo()
+    streams.run_to_end(launch(tables.read_stream_input(spark, f"{tmp_path}/in", "db_changes")))
+    totals = {str(r["create_date"]): (r["orders"], r["gmv"]) for r in spark.read.parquet(f"{tmp_path}/gmv").collect()}
+    assert totals == {"2024-05-01": (1, 1.0), "2024-05-02": (1, 25.0)}
