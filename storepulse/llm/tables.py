@@ -28,13 +28,17 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+BROADCAST_FILES = 100_000
+
+
 def numbered(df: DataFrame, into: str) -> DataFrame:
     """``df`` with the number of each row, from 0, in the column ``into``.
 
     Rows of Parquet files are numbered in the order in which they were written,
     however the files are read; other rows in the order of partitions.
     """
-    if df.inputFiles():
+    files = len(df.inputFiles())
+    if files:
         file = df.metadataColumn("_metadata")
         part, place = F.struct(F.length(file["file_name"]), file["file_name"]), file["row_index"]
     else:
@@ -43,6 +47,8 @@ def numbered(df: DataFrame, into: str) -> DataFrame:
     rows = df.select(F.struct(*df.columns).alias("row"), part.alias("part"), place.alias("place"))
     sizes = rows.groupBy("part").agg(F.count("*").alias("rows"))
     before = sizes.select("part", (F.sum("rows").over(Window.orderBy("part")) - F.col("rows")).alias("before"))  # a row per file
+    if 0 < files <= BROADCAST_FILES:  # so that the rows stay where they are
+        before = F.broadcast(before)
     return rows.join(before, "part").select("row.*", (F.col("before") + F.col("place")).alias(into))
 
 
