@@ -99,6 +99,12 @@ def order_line_join(orders: DataFrame, lines: DataFrame, bound_s: int = JOIN_BOU
     return j.select("order_detail_id", "order_id", "order_arrival_ts", "line_arrival_ts")
 
 
+def late_pairs(orders: DataFrame, lines: DataFrame, bound_s: int = JOIN_BOUND_S) -> DataFrame:
+    """Lines joined to their order when the arrivals are more than ``bound_s`` apart, whichever came first."""
+    gap_us = _micros("line_arrival_ts") - _micros("order_arrival_ts")
+    return _joined(orders, lines, None).where(F.abs(gap_us) > F.lit(bound_s * 1_000_000))
+
+
 def enrich_sales(joined: DataFrame, users: DataFrame, as_of: str) -> DataFrame:
     """Project joined lines to sale rows and add the buyer's fields and name tokens.
 

@@ -45,6 +45,17 @@ def match_any(sales: DataFrame, day: str | None, keyword: str | None) -> DataFra
     return hits.withColumn("matched", F.size(F.array_intersect(q, F.col("tokens"))).cast("int"))
 
 
+def term_weight(idf, tf, doc_len, avgdl):
+    """A word's part of the BM25 score of a name of ``doc_len`` tokens that holds it ``tf`` times."""
+    norm = F.lit(K1) * (F.lit(1.0 - B) + F.lit(B) * doc_len / avgdl)
+    return idf * tf * F.lit(K1 + 1.0) / (tf + norm)
+
+
+def inverse_frequency(n_docs, n_with_term):
+    """How rare a word is among ``n_docs`` names, of which ``n_with_term`` hold it."""
+    return F.log(F.lit(1.0) + (n_docs - n_with_term + F.lit(0.5)) / (n_with_term + F.lit(0.5)))
+
+
 def bm25_scores(corpus: DataFrame, hits: DataFrame, keyword: str | None) -> DataFrame:
     """Add ``score`` (BM25 over ``corpus``, rounded half up to 6 places) to ``hits``."""
     q = query_tokens(keyword)
@@ -55,18 +66,17 @@ def bm25_scores(corpus: DataFrame, hits: DataFrame, keyword: str | None) -> Data
         .groupBy("t")
         .agg(F.count(F.lit(1)).cast("double").alias("n_t"))
     )
-    idf = F.log(F.lit(1.0) + (n_docs - F.col("n_t") + F.lit(0.5)) / (F.col("n_t") + F.lit(0.5)))
+    idf = inverse_frequency(n_docs, F.col("n_t"))
     idf_map = df_t.agg(F.map_from_entries(F.collect_list(F.struct("t", idf))).alias("m")).scalar()
     # Corpus statistics become plain columns first: subqueries may not sit
     # inside the per-token lambda.
     with_stats = hits.withColumn("_avgdl", avgdl).withColumn("_idf", idf_map)
     dl = F.size("tokens").cast("double")
-    norm = F.lit(K1) * (F.lit(1.0 - B) + F.lit(B) * dl / F.col("_avgdl"))
 
     def term(acc, t):
         tf = F.size(F.filter(F.col("tokens"), lambda x: x == t)).cast("double")
         w = F.coalesce(F.col("_idf")[t], F.lit(0.0))
-        return acc + w * tf * F.lit(K1 + 1.0) / (tf + norm)
+        return acc + term_weight(w, tf, dl, F.col("_avgdl"))
 
     score = F.aggregate(q, F.lit(0.0), term)
     return with_stats.withColumn("score", F.round(score, 6)).drop("_avgdl", "_idf")
@@ -183,7 +193,11 @@ def top_terms(counts: DataFrame, limits: dict[str, int] | None = None) -> DataFr
 def sale_search(sales: DataFrame, day: str, keyword: str, page: int, size: int) -> DataFrame:
     """One-row answer: total, gender and age shares over all matches, and one page."""
     hits = match_all(sales, day, keyword)
-    scored = bm25_scores(day_rows(sales, day), hits, keyword)
+    return search_answer(hits, bm25_scores(day_rows(sales, day), hits, keyword), page, size)
+
+
+def search_answer(hits: DataFrame, scored: DataFrame, page: int, size: int) -> DataFrame:
+    """The answer to one search from its matches and their scores."""
     pg = page_of(scored, page, size)
     detail = pg.agg(
         F.transform(

@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 
 from storepulse import schemas
 from storepulse.functions import columns as C
-from storepulse.operators import activity, alerts, approx, buyers, changes, graph, logs, models, revenue, sales, search
+from storepulse.operators import activity, alerts, approx, buyers, changes, graph, logs, models, postings, revenue, sales, search
+from storepulse.plans import late_sales as recovery
 from storepulse.plans import refresh, reports
 from storepulse.sources import sinks, tables
 
@@ -437,9 +438,13 @@ def _sales(spark, base, as_of=AS_OF, bound_s=sales.JOIN_BOUND_S):
     return sales.sale_detail(_orders(spark, base), _order_lines(spark, base), _resolved(spark, base), as_of, bound_s)
 
 
-def _sale_table_path(spark, base, as_of=AS_OF):
+def _sale_store(spark, base, name, as_of=AS_OF):
     sources = [tables.input_path(base, "db_changes"), tables.input_path(base, "user_snapshot")]
-    return sinks.table_location(spark, base, f"sale_detail-{as_of}", sources)
+    return sinks.table_location(spark, base, f"{name}-{as_of}", sources)
+
+
+def _sale_table_path(spark, base, as_of=AS_OF):
+    return _sale_store(spark, base, "sale_detail", as_of)
 
 
 def sale_detail(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
@@ -477,6 +482,20 @@ def sale_detail_backfill(spark: SparkSession, base: str, as_of: str = AS_OF) ->
     return sinks.overwrite_table(spark, rows, path, "dt")
 
 
+def late_sales(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """Add the sales that the live join lost to a copy of its sale table, day by day; what each day recovered."""
+    store = _sale_store(spark, base, "late_sales", as_of)
+    table = f"{store}/sale_detail"
+    if not sinks.is_complete(spark, table):
+        sinks.overwrite_table(spark, sale_detail(spark, base, as_of), table, "dt")
+    orders, lines, users = (df.persist(StorageLevel.MEMORY_AND_DISK) for df in (_orders(spark, base), _order_lines(spark, base), _resolved(spark, base)))
+    try:
+        return recovery.recover(spark, store, orders, lines, users, as_of)
+    finally:
+        for df in (orders, lines, users):
+            df.unpersist()
+
+
 def orders_with_known_user(spark: SparkSession, base: str) -> DataFrame:
     return sales.orders_with_known_user(order_table_df(spark, base), _resolved(spark, base))
 
@@ -550,8 +569,33 @@ def sale_page(spark: SparkSession, base: str, day: str = DAY, keyword: str = KEY
     return search.sale_page(sale_table(spark, base), day, keyword, page, size)
 
 
+def _index_path(spark, base):
+    return _sale_store(spark, base, "search_index")
+
+
+def search_index(spark: SparkSession, base: str) -> DataFrame:
+    """Maintain the word index of the sale table: days with new or changed sales get new entries."""
+    postings.update(spark, _index_path(spark, base), sale_table(spark, base))
+    return index_table(spark, base).select(*postings.ENTRY_COLUMNS)
+
+
+def index_table(spark: SparkSession, base: str) -> DataFrame:
+    """The stored word index (built first when missing)."""
+    path = _index_path(spark, base)
+    if not sinks.is_complete(spark, path):
+        postings.update(spark, path, sale_table(spark, base))
+    return sinks.read_table(spark, path, T.StructType.fromDDL(_INDEX_DDL))
+
+
+_INDEX_DDL = (
+    "dt date, token string, order_detail_id string, tf int, doc_len int, doc_count bigint, weight double, order_id string, "
+    "sku_name string, sku_price double, user_id string, user_gender string, user_age int, create_time timestamp"
+)
+
+
 def sale_search(spark: SparkSession, base: str, day: str = DAY, keyword: str = KEYWORD, page: int = 1, size: int = 5) -> DataFrame:
-    return search.sale_search(sale_table(spark, base), day, keyword, page, size)
+    """Answer one sale search from the word index."""
+    return postings.sale_search(index_table(spark, base), day, keyword, page, size)
 
 
 def faceted_search(spark: SparkSession, base: str, day: str = DAY, keyword: str = "RED gold", page: int = 1, size: int = 10) -> DataFrame:
