@@ -22,7 +22,7 @@ from storepulse.functions import columns as C
 from storepulse.operators import activity, alerts, approx, buyers, changes, graph, logs, models, postings, revenue, sales, search
 from storepulse.plans import late_sales as recovery
 from storepulse.plans import refresh, reports
-from storepulse.sources import sinks, tables
+from storepulse.sources import database, sinks, tables
 
 DAY = "2024-05-07"
 AS_OF = "2024-05-15"
@@ -509,17 +509,15 @@ def sales_by_demographic(spark: SparkSession, base: str) -> DataFrame:
 
 
 def user_export_jdbc(spark: SparkSession, base: str, url: str | None = None, table: str = "RESOLVED_USERS") -> DataFrame:
-    """Export resolved users to a relational table by bulk insert; return it read back.
+    """Export resolved users to a relational table, all or none; return it read back.
 
     Without a ``url`` the export goes to an in-memory Derby database inside
     the Spark JVM (no server or port), created for this run.
     """
-    users = _resolved(spark, base)
     if url is None:
         url = f"jdbc:derby:memory:storepulse_{uuid.uuid4().hex};create=true"
-    sinks.write_jdbc(users, url, table, properties=sinks.jdbc_driver(url))
-    back = sinks.read_jdbc(spark, url, table, sinks.jdbc_driver(url))
-    return back.select(*[F.col(c.upper()).alias(c) if c.upper() in back.columns else F.col(c) for c in sales.RESOLVED_COLUMNS])
+    database.export_whole(_resolved(spark, base), url, table, ["id"])
+    return database.read_by_text_key(spark, url, table, "id").select(*sales.RESOLVED_COLUMNS)
 
 
 # -------------------------------------------------------------------- search
@@ -679,9 +677,12 @@ def user_history(spark: SparkSession, base: str) -> DataFrame:
 
 def buyer_database_lookup(spark: SparkSession, base: str, url: str, table: str) -> DataFrame:
     """Buyers that the change feed has not shown, looked up in the relational user table ``table`` for all orders at once."""
-    dimension = sales.user_dimension(_user_changes(spark, base))
-    users = sinks.read_jdbc_parts(spark, url, table, "id")
-    return buyers.unseen_buyers(order_table_df(spark, base), dimension, users)
+    unseen = buyers.unseen_buyers(order_table_df(spark, base), sales.user_dimension(_user_changes(spark, base))).persist()
+    try:
+        users = database.lookup(spark, url, table, "id", unseen.select(buyers.numeric_id("user_id")))
+        return buyers.with_database_rows(unseen, users)
+    finally:
+        unseen.unpersist()
 
 
 def dashboard_hour_maps(spark: SparkSession, base: str) -> DataFrame:
