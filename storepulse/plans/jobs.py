@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from storepulse import schemas
 from storepulse.functions import columns as C
-from storepulse.operators import activity, alerts, approx, buyers, changes, graph, logs, models, postings, revenue, sales, search
+from storepulse.operators import activity, alerts, approx, buyers, changes, graph, logs, models, orders, postings, revenue, sales, search
 from storepulse.plans import late_sales as recovery
 from storepulse.plans import refresh, reports
 from storepulse.sources import database, sinks, tables
@@ -488,11 +488,11 @@ def late_sales(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
     table = f"{store}/sale_detail"
     if not sinks.is_complete(spark, table):
         sinks.overwrite_table(spark, sale_detail(spark, base, as_of), table, "dt")
-    orders, lines, users = (df.persist(StorageLevel.MEMORY_AND_DISK) for df in (_orders(spark, base), _order_lines(spark, base), _resolved(spark, base)))
+    arrived, lines, users = (df.persist(StorageLevel.MEMORY_AND_DISK) for df in (_orders(spark, base), _order_lines(spark, base), _resolved(spark, base)))
     try:
-        return recovery.recover(spark, store, orders, lines, users, as_of)
+        return recovery.recover(spark, store, arrived, lines, users, as_of)
     finally:
-        for df in (orders, lines, users):
+        for df in (arrived, lines, users):
             df.unpersist()
 
 
@@ -637,6 +637,28 @@ def order_status_funnel(spark: SparkSession, base: str) -> DataFrame:
     return revenue.order_status_funnel(order_table_df(spark, base), updates)
 
 
+def order_current(spark: SparkSession, base: str) -> DataFrame:
+    """The order table with later payments, shipments and edits, stored by creation day; unusable versions are set aside.
+
+    The table is built from all changes at once, so an order whose creation
+    day changed has one row, under its last day.
+    """
+    versions = orders.order_versions(tables.db_changes(spark, base)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rejects = versions.where(F.col("reason").isNotNull()).select("seq", "row_pos", "id", "reason")
+        sinks.overwrite_table(spark, rejects, _reject_path(spark, base, "order_version"), "reason")
+        path = sinks.table_location(spark, base, "order_current", [tables.input_path(base, "db_changes")])
+        current = orders.order_current(versions)
+        return sinks.overwrite_table(spark, current, path, "create_date").select(*current.columns)
+    finally:
+        versions.unpersist()
+
+
+def order_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Orders whose own amount, lines and payments don't agree, to find lost records and wrong amounts."""
+    return orders.order_reconciliation(_orders(spark, base), _order_lines(spark, base), orders.payments(tables.db_changes(spark, base)))
+
+
 def repeat_buyers(spark: SparkSession, base: str) -> DataFrame:
     """Orders and buyers per creation day, with those that are not the buyer's first order."""
     return revenue.repeat_buyers(order_table_df(spark, base))
@@ -685,6 +707,11 @@ def buyer_database_lookup(spark: SparkSession, base: str, url: str, table: str)
         unseen.unpersist()
 
 
+def purchase_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """How many accounts get from their first app start to an order, and where they stop."""
+    return buyers.purchase_funnel(startup_table(spark, base), event_table(spark, base), order_table_df(spark, base))
+
+
 def dashboard_hour_maps(spark: SparkSession, base: str) -> DataFrame:
     """The hour-to-value maps that the dashboard receives for every day and metric."""
     return reports.dashboard_hour_maps(dau_table(spark, base), order_table_df(spark, base))
