@@ -1,15 +1,17 @@
-"""Connected components of the device-account coupon graph.
-
-Devices and accounts that collect coupons together form rings. Components
-are found by min-label propagation over the bipartite edge list: every node
-repeatedly takes the smallest device id among its neighbours' labels until
-no label changes. Each round is two joins and two aggregates with partial
-aggregation; labels are checkpointed every round so lineage stays short and
-a lost executor recomputes one round at most.
+"""Graphs of devices and accounts: rings that collect coupons together, and closeness to alerted devices.
+
+Devices and accounts that collect coupons together form rings, the connected
+components of their graph. They are found by min-label propagation over the
+bipartite edge list: every node repeatedly takes the smallest device id among
+its neighbours' labels until no label changes. Each round is two joins and two
+aggregates with partial aggregation; labels are checkpointed every round so
+lineage stays short and a lost executor recomputes one round at most.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,3 +67,34 @@ def account_device_rings(events: DataFrame) -> DataFrame:
     )
     out = nodes.join(sizes, "label")
     return out.select("node_type", "node_id", F.col("label").alias("ring_id"), "ring_devices", "ring_accounts")
+
+
+def suspicion_scores(startups: DataFrame, events: DataFrame, stored_alerts: DataFrame, tolerance: float = 1e-5) -> DataFrame:
+    """Score devices and accounts by how closely they are linked to devices with alerts.
+
+    Half of a node's score is the mean score of the nodes it was seen with; an
+    alert is the other half. Accounts have no alerts, so a round from devices
+    over accounts back to devices passes on a quarter of any error. That fixes
+    the number of rounds for a given tolerance, whatever the graph looks like.
+    """
+    checkpoint_root(startups.sparkSession)
+    seen = startups.select("mid", "uid").union(events.select("mid", "uid"))
+    links = seen.where(F.col("mid").isNotNull() & F.col("uid").isNotNull()).distinct().checkpoint(eager=True)
+    alerted = stored_alerts.select("mid").distinct().withColumn("alerted", F.lit(True))
+    devices = links.groupBy("mid").agg(F.count("*").alias("links")).join(alerted, "mid", "left")
+    devices = devices.withColumn("alerted", F.coalesce("alerted", F.lit(False))).checkpoint(eager=True)
+    own = F.col("alerted").cast("double") / 2
+
+    def accounts(scored: DataFrame) -> DataFrame:
+        return links.join(scored.select("mid", "score"), "mid").groupBy("uid").agg((F.avg("score") / 2).alias("score"), F.count("*").alias("links"))
+
+    scored = devices.withColumn("score", own)
+    for turn in range(1, math.ceil(math.log(tolerance, 0.25)) + 1):
+        passed = links.join(accounts(scored).drop("links"), "uid").groupBy("mid").agg((F.avg("score") / 2).alias("passed"))
+        scored = devices.join(passed, "mid").withColumn("score", own + F.col("passed")).drop("passed")
+        if turn % 3 == 0:  # keeps the plan short and a lost executor's work bounded
+            scored = scored.checkpoint(eager=True)
+    columns = ["node_type", "node_id", "alerted", "links", "score"]
+    device_rows = scored.withColumns({"node_type": F.lit("device"), "node_id": F.col("mid")}).select(*columns)
+    account_rows = accounts(scored).withColumns({"node_type": F.lit("account"), "node_id": F.col("uid"), "alerted": F.lit(False)}).select(*columns)
+    return device_rows.union(account_rows)

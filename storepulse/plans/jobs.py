@@ -9,17 +9,19 @@ by key, and return the table as read back.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storepulse import schemas
 from storepulse.functions import columns as C
-from storepulse.operators import activity, alerts, approx, buyers, changes, graph, logs, models, orders, postings, revenue, sales, search
+from storepulse.operators import activity, alerts, approx, buyers, changes, graph, logs, models, orders, postings, predictions, revenue, sales, search
 from storepulse.plans import late_sales as recovery
 from storepulse.plans import refresh, reports
 from storepulse.sources import database, sinks, tables
@@ -360,6 +362,11 @@ def account_device_rings(spark: SparkSession, base: str) -> DataFrame:
     return graph.account_device_rings(event_table(spark, base))
 
 
+def suspicion_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Devices and accounts scored by how closely they are linked to alerted devices, to choose whom to review next."""
+    return graph.suspicion_scores(startup_table(spark, base), event_table(spark, base), alert_table(spark, base))
+
+
 # ------------------------------------------------------------------- revenue
 
 
@@ -631,6 +638,32 @@ def gmv_hourly_forecast(spark: SparkSession, base: str, days: int = 7) -> DataFr
     return models.gmv_hourly_forecast(hourly, days)
 
 
+FORECAST_FROM = dt.datetime(2024, 5, 12, tzinfo=dt.timezone.utc)
+
+
+def purchase_prediction(spark: SparkSession, base: str, at: dt.datetime = FORECAST_FROM, days: int = 3) -> DataFrame:
+    """How likely each account orders within ``days`` from ``at``, judged by what was known before, and whether it did.
+
+    The model is stored and scores from there. A rerun on the same input uses it again.
+    """
+    starts, used = startup_table(spark, base), event_table(spark, base)
+    known_orders = changes.order_records_from_images(_images(spark, base, changes.ORDER_INFO).where(F.col("arrival_ts") < F.lit(at)))
+    done = predictions.actions(starts, used, known_orders).persist(StorageLevel.MEMORY_AND_DISK)
+    path = sinks.table_location(spark, base, f"purchase_model-{at:%Y%m%dT%H%M}-{days}", [tables.input_path(base, s) for s in ("app_logs", "db_changes")])
+    try:
+        if not sinks.is_complete(spark, path):
+            model = predictions.learn(done, at, days)
+            if model:
+                model.write().overwrite().save(f"{path}/model")
+            sinks.mark_committed(spark, path)
+        model = PipelineModel.load(f"{path}/model") if sinks.is_present(spark, f"{path}/model") else None
+        scored = predictions.score(model, predictions.features(done, at, days)).select("user_id", "score")
+        later = predictions.actions(starts.limit(0), used.limit(0), order_table_df(spark, base))
+        return predictions.with_outcome(scored, later, at, days)
+    finally:
+        done.unpersist()
+
+
 def order_status_funnel(spark: SparkSession, base: str) -> DataFrame:
     """Orders created, paid and shipped per creation day, with median hours to pay and ship."""
     updates = changes.order_status_updates(tables.db_changes(spark, base))
