@@ -52,6 +52,23 @@ def test_classifier_scores_every_window_and_ranks_the_farm_higher(spark):
     assert mean[True] > mean[False]
 
 
+def test_windows_with_the_same_profile_are_one_row(spark):
+    minute = 60_000
+    made = [(0, "a", "coupon", "1"), (2 * minute, "a", "coupon", "1"), (2 * minute, "b", "coupon", None), (58 * minute, "b", "clickItem", "2")]
+    events = spark.createDataFrame([("m", uid, evid, item, DAY0 + at) for at, uid, evid, item in made], "mid string, uid string, evid string, itemid string, ts long")
+    runs = models.window_runs(events)
+    assert runs.count() <= 2 * len(made)
+    got = {r.window_start: tuple(int(r[c]) for c in models.WINDOW_FEATURES) for r in models.each_window(runs).collect()}
+    wanted = {}
+    for start in range(DAY0 - 10 * minute, DAY0 + 70 * minute, alerts.SLIDE_MS):
+        inside = [(uid, evid, item) for at, uid, evid, item in made if start <= DAY0 + at < start + alerts.WINDOW_MS]
+        coupons = [(uid, item) for uid, evid, item in inside if evid == "coupon"]
+        if inside:
+            accounts, items = ({c[i] for c in coupons} - {None} for i in (0, 1))
+            wanted[start] = (len(inside), len(coupons), len(accounts), len(items), len(inside) - len(coupons))
+    assert got == wanted
+
+
 def test_forecast_is_trailing_mean_of_the_same_hour(spark):
     rows = [(date(2024, 5, d), h, float(d * 10 + int(h))) for d in range(1, 5) for h in ("00", "01")]
     hourly = spark.createDataFrame(rows, "dt date, hour string, gmv double")
