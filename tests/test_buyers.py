@@ -69,3 +69,13 @@ def test_all_products_bought_along_count(spark):
     orders = spark.createDataFrame([("1", "u"), ("2", "u")], "id string, user_id string")
     found = buyers.product_recommendations(orders, spark.createDataFrame(lines, "order_id string, sku_id string"), top=1).collect()
     assert [(r["sku_id"], round(r["score"], 6)) for r in found] == [("z", round(2 / 62, 6))]
+
+
+def test_recommendations_are_the_same_in_parts(spark, monkeypatch):
+    lines = [(str(o), f"s{(o * k * k + k) % 23:02}") for o in range(90) for k in range(1, 5)]
+    lines = spark.createDataFrame(lines, "order_id string, sku_id string").distinct()
+    orders = spark.createDataFrame([(str(o), f"u{o % 40}") for o in range(90)], "id string, user_id string")
+    whole = sorted(map(tuple, buyers.product_recommendations(orders, lines).collect()))
+    monkeypatch.setattr(buyers, "VOTES_PER_TASK", 100)
+    monkeypatch.setattr(buyers, "BOUGHT_PER_TASK", 100)
+    assert whole and sorted(map(tuple, buyers.product_recommendations(orders, lines).collect())) == whole
