@@ -128,3 +128,12 @@ def test_published_startups_read_back_with_the_topic_schema(spark):
     got = {r.seq: r for r in logs.read_messages(routed).collect()}
     assert (got[1].mid, got[1].uid, got[1].vs, got[1].ts) == ("a", "7", "1.2", int(T0.replace(second=1).timestamp() * 1000))
     assert (got[2].type, got[2].evid) == ("event", "coupon")
+
+
+def test_a_batch_leaves_few_files_in_a_folder(spark, tmp_path):
+    from storepulse.streaming import jobs
+
+    rows = spark.range(0, 400, numPartitions=40).selectExpr("id AS seq", "id % 2 AS day")
+    jobs.write_batch_partitions(rows, str(tmp_path / "out"), 3, ["day"])
+    assert spark.read.parquet(str(tmp_path / "out")).select("seq").distinct().count() == 400
+    assert len(list((tmp_path / "out").rglob("*.parquet"))) <= 2 * jobs.FILES_PER_FOLDER
