@@ -6,8 +6,10 @@ target weight, and has to come before the next one is due. Earliest deadline
 first meets all these windows, so at any slot each source is less than one
 block away from its target.
 
-Blocks get longer as the corpus grows, so that their number is bounded. Spark's
-driver makes one schedule of them; all documents are then placed independently.
+Weights are whole parts of a cycle of slots, and after each cycle all sources
+have had exactly their part of it. So Spark's driver makes the schedule of one
+cycle, whatever the size of the corpus, and the mixture repeats it; all
+documents are then placed independently.
 """
 
 from __future__ import annotations
@@ -17,12 +19,12 @@ import heapq
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MOST_BLOCKS = 500_000
+CYCLE_SLOTS = 500_000
 BUCKET_ROWS = 50_000
-WEIGHT_PARTS = 10**15
 
 RELEASED = "cast(cast(block as decimal(20)) * cast(whole as decimal(17)) div part as bigint)"
 DEADLINE = "cast((cast(block + 1 as decimal(20)) * cast(whole as decimal(17)) - 1) div part + 1 as bigint)"
+SLOT = "(block div part) * whole + get(slots, cast(block % part as int))"
 
 
 def schedule(blocks: list[int], parts: list[int]) -> list[list[int]]:
@@ -52,16 +54,19 @@ def schedule(blocks: list[int], parts: list[int]) -> list[list[int]]:
 
 
 def scheduled_sources(sizes: dict[str | None, int], weights: dict[str, float] | None, smoothing: float, block_docs: int) -> list[tuple]:
-    """A row per source: its name, its ``part`` of the ``whole`` weight, and the slots of its blocks.
+    """A row per source: its name, its ``share`` of the weight, its ``part`` of the ``whole`` cycle, and the slots of its blocks in a cycle.
 
     Without ``weights``, a source weighs its number of documents to the power
     ``smoothing``. A source that ``weights`` doesn't name weighs as little as the least it names.
     """
     names = sorted(sizes, key=lambda x: (x is not None, x or ""))
     wanted = [weights.get(x or "", min(weights.values())) if weights else sizes[x] ** smoothing for x in names]
-    parts = [max(1, round(WEIGHT_PARTS * w / sum(wanted))) for w in wanted]
-    slots = schedule([-(-sizes[x] // block_docs) for x in names], parts)
-    return [(name, part, sum(parts), places) for name, part, places in zip(names, parts, slots)]
+    total = sum(wanted)
+    shares = [w / total for w in wanted]
+    parts = [max(1, round(CYCLE_SLOTS * share)) for share in shares]
+    slots = schedule([min(part, -(-sizes[x] // block_docs)) for x, part in zip(names, parts)], parts)
+    whole = sum(parts)
+    return [(name, share, part, whole, places) for name, share, part, places in zip(names, shares, parts, slots)]
 
 
 def mixed(
@@ -79,8 +84,9 @@ def mixed(
     ``place`` (in the block, from 0), ``block`` (of the source, from 0),
     ``released`` and ``deadline`` (the block's slot is from the first on and
     before the second), and ``share``, the target weight. Sort by slot and
-    place to read the mixture. Blocks have ``block_docs`` documents, or as many
-    more as keep their number under about ``MOST_BLOCKS``; a source has one at least.
+    place to read the mixture. Blocks have ``block_docs`` documents, the last of
+    a source maybe fewer. Weights are kept to one slot in ``CYCLE_SLOTS``; each
+    source has one at least.
 
     All rows stay. Once a source has run out, its slots stay empty and the
     others keep their proportions. Within a source, the order is a fixed
@@ -90,9 +96,8 @@ def mixed(
     kept = docs.drop(into)
     name = F.col(source).cast("string")
     sizes_by_name = {r["name"]: r["docs"] for r in kept.groupBy(name.alias("name")).agg(F.count("*").alias("docs")).collect()}  # a row per source
-    block_docs = max(block_docs, -(-sum(sizes_by_name.values()) // MOST_BLOCKS))
     targets = kept.sparkSession.createDataFrame(
-        scheduled_sources(sizes_by_name, weights, smoothing, block_docs), "name string, part long, whole long, slots array<long>"
+        scheduled_sources(sizes_by_name, weights, smoothing, block_docs), "name string, share double, part long, whole long, slots array<long>"
     )
     buckets = max(64, -(-sum(sizes_by_name.values()) // BUCKET_ROWS))
     draw = F.xxhash64(F.coalesce(F.col(key).cast("string"), F.lit("\0")), *[F.col(c).cast("string") for c in kept.columns if c != key])
@@ -111,11 +116,11 @@ def mixed(
     return placed.join(F.broadcast(targets), F.col("source").eqNullSafe(F.col("name"))).select(
         "row.*",
         F.struct(
-            F.get("slots", F.col("block").cast("int")).alias("slot"),
+            F.expr(SLOT).alias("slot"),
             F.col("place").cast("int").alias("place"),
             F.col("block").cast("long").alias("block"),
             F.expr(RELEASED).alias("released"),
             F.expr(DEADLINE).alias("deadline"),
-            (F.col("part") / F.col("whole")).cast("double").alias("share"),
+            "share",
         ).alias(into),
     )

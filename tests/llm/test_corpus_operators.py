@@ -330,10 +330,12 @@ def test_every_source_keeps_to_its_exact_weight():
 
 
 def test_blocks_grow_with_the_corpus(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MOST_BLOCKS", 50)
+    monkeypatch.setattr(mixing, "CYCLE_SLOTS", 50)
     docs = spark.range(4_000).selectExpr("id AS doc_id", "if(id % 4 = 0, 'a', 'b') AS source")
     mixed = mixing.mixed(docs).select("source", "mix.*").collect()
-    assert len(mixed) == 4_000 and len({r["slot"] for r in mixed}) == 51 and max(r["place"] for r in mixed) == 79
+    assert len(mixed) == 4_000 and len({r["slot"] for r in mixed}) == 500 and max(r["place"] for r in mixed) == 7
+    assert len({(r["source"], r["block"], r["slot"]) for r in mixed}) == 500
+    assert all(r["released"] <= r["slot"] < r["deadline"] for r in mixed)
 
 
 # --- languages and quality ---------------------------------------------------
