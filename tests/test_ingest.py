@@ -6,6 +6,8 @@ import json
 from datetime import datetime, timezone
 
 from storepulse.operators import changes, logs
+from storepulse.plans import jobs
+from storepulse.sources import sinks
 
 T0 = datetime(2020, 11, 10, 0, 0, 0, tzinfo=timezone.utc)
 
@@ -137,3 +139,15 @@ def test_a_batch_leaves_few_files_in_a_folder(spark, tmp_path):
     jobs.write_batch_partitions(rows, str(tmp_path / "out"), 3, ["day"])
     assert spark.read.parquet(str(tmp_path / "out")).select("seq").distinct().count() == 400
     assert len(list((tmp_path / "out").rglob("*.parquet"))) <= 2 * jobs.FILES_PER_FOLDER
+
+
+def test_startups_are_stored_without_waiting_for_events(spark, tmp_path):
+    # Log bodies made up for the test, including ones without a device id and a broken one.
+    bodies = ['{"type":"startup","mid":"a"}', '{"type":"startup"}', '{"type":"event","mid":"a"}', '{"type":"event"}', "ping"]
+    base = str(tmp_path)
+    app_logs(spark, list(enumerate(bodies))).write.parquet(f"{base}/app_logs.parquet")
+    assert [r.seq for r in jobs.startup_table(spark, base).collect()] == [0]
+    assert not sinks.is_present(spark, jobs._stored_path(spark, base, "event_records"))
+    assert [r.seq for r in jobs.event_table(spark, base).collect()] == [2]
+    rejects = {(r.seq, r.reason, r.topic) for r in jobs.log_reject_table(spark, base).collect()}
+    assert rejects == {(1, "no_device", "startup"), (3, "no_device", "event"), (4, "not_json_object", None)}
