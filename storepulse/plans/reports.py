@@ -182,10 +182,10 @@ NEAR_POSITIONS = 1000
 def search_request_answers(sales: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer every logged sale search in one batch.
 
-    Distinct (day, query) pairs are matched through an inverted index: the
-    day's (row, token) postings are joined to the queried tokens on
-    (dt, token), and a row matches a query when it holds all of its tokens.
-    Totals and shares are aggregated per (day, query). Pages come from a
+    Distinct (day, query) pairs meet the names that hold their first token,
+    and match those that hold all of their tokens. Totals and shares add up
+    the counts of each matched name, so a product sold many times a day is
+    matched once. Pages come from a
     per-query ranking of the first ``NEAR_POSITIONS`` matches, which Spark plans
     as a group limit before the shuffle. Only queries with a page beyond them
     that holds matches are ranked in full.
@@ -200,30 +200,27 @@ def search_request_answers(sales: DataFrame, requests: DataFrame) -> DataFrame:
     valid = req.where(F.col("dt").isNotNull() & (F.size("q") > 0))
     queries = valid.select("dt", "q").distinct()
     qtok = queries.select("dt", "q", F.explode("q").alias("t"))
-    postings = sales.select("dt", "order_detail_id", F.explode(F.array_distinct("tokens")).alias("t")).join(
-        qtok.select("dt", "t").distinct(), ["dt", "t"], "left_semi"
-    )
-    hits = (
-        qtok.join(postings, ["dt", "t"])
-        .groupBy("dt", "q", "order_detail_id")
-        .agg(F.count(F.lit(1)).alias("k"))
-        .where(F.col("k") == F.size("q"))
-        .select("dt", "q", "order_detail_id")
-    )
-    rows = sales.select("dt", "order_detail_id", "tokens", "user_gender", "user_age")
-    hit_rows = hits.join(rows, ["dt", "order_detail_id"])
 
-    stats = hit_rows.groupBy("dt", "q").agg(
+    def matches(named: DataFrame) -> DataFrame:
+        """``named`` rows, once for each query whose tokens are all in their ``tokens``."""
+        by_token = named.withColumn("t", F.explode(F.array_distinct("tokens")))
+        found = by_token.join(queries.withColumn("t", F.get("q", F.lit(0))), ["dt", "t"])
+        return found.where(F.size(F.array_except("q", "tokens")) == 0).drop("t")
+
+    names = sales.groupBy("dt", "tokens").agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.coalesce(F.col("user_gender") == "M", F.lit(False))).alias("male"),
         F.count_if(F.col("user_age") < 20).alias("young"),
         F.count_if(F.col("user_age") >= 30).alias("old"),
     )
+    stats = matches(names).groupBy("dt", "q").agg(*[F.sum(c).alias(c) for c in ("total", "male", "young", "old")])
+    hit_rows = matches(sales.select("dt", "order_detail_id", "tokens"))
 
     day_stats = sales.join(queries.select("dt").distinct(), "dt", "left_semi").groupBy("dt").agg(
         F.count(F.lit(1)).cast("double").alias("n_docs"), F.avg(F.size("tokens")).cast("double").alias("avgdl")
     )
-    n_t = postings.groupBy("dt", "t").agg(F.count(F.lit(1)).cast("double").alias("n_t"))
+    postings = names.select("dt", "total", F.explode(F.array_distinct("tokens")).alias("t")).join(qtok.select("dt", "t").distinct(), ["dt", "t"], "left_semi")
+    n_t = postings.groupBy("dt", "t").agg(F.sum("total").cast("double").alias("n_t"))
     idf = (
         qtok.join(n_t, ["dt", "t"])
         .join(day_stats, "dt")

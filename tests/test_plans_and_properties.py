@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from storepulse.plans import jobs
+from storepulse.plans import jobs, reports
 
 
 def plan_text(df) -> str:
@@ -78,3 +78,15 @@ def test_pair_and_join_agree(spark, sf001):
     backfill = {r.order_detail_id: tuple(r) for r in jobs.sale_detail_backfill(spark, sf001).collect()}
     for r in jobs.sale_detail(spark, sf001).collect():
         assert backfill[r.order_detail_id] == tuple(r)
+
+
+def test_hit_rates_match_names_not_sales(spark):
+    # Sales and requests made up for the test.
+    sold = [("2024-05-07", str(i), ["red", "shoe"] if i % 2 else ["red", "hat"], "M", 25) for i in range(40)]
+    sales = spark.createDataFrame(sold, "dt string, order_detail_id string, tokens array<string>, user_gender string, user_age int").withColumn("dt", F.to_date("dt"))
+    asked = [("a", "sale_detail", "2024-05-07", "shoe RED", 1, 5), ("b", "sale_detail", "2024-05-07", "red", 1, 5), ("c", "sale_detail", "2024-05-07", "hat shoe", 1, 5)]
+    requests = spark.createDataFrame(asked, "request_id string, endpoint string, date string, keyword string, startpage int, size int")
+    rates = reports.keyword_hit_rates(requests, reports.search_request_answers(sales, requests))
+    assert {(r.query, r.zero_hit, r.avg_total) for r in rates.collect()} == {("shoe red", 0, 20.0), ("red", 0, 40.0), ("hat shoe", 1, 0.0)}
+    steps = rates._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not [x for x in steps if "Window" in x or ("Aggregate" in x and "order_detail_id" in x)]
