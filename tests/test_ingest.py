@@ -151,3 +151,24 @@ def test_startups_are_stored_without_waiting_for_events(spark, tmp_path):
     assert [r.seq for r in jobs.event_table(spark, base).collect()] == [2]
     rejects = {(r.seq, r.reason, r.topic) for r in jobs.log_reject_table(spark, base).collect()}
     assert rejects == {(1, "no_device", "startup"), (3, "no_device", "event"), (4, "not_json_object", None)}
+
+
+def test_published_messages_are_read_once(spark, tmp_path):
+    # Log bodies made up for the test.
+    base = str(tmp_path)
+    app_logs(spark, list(enumerate(['{"type":"event","mid":"a"}', '{"type":"event"}']))).write.parquet(f"{base}/app_logs.parquet")
+    assert [r.seq for r in jobs.event_table(spark, base).collect()] == [0]
+    stored = spark.read.parquet(jobs._stored_path(spark, base, "event_records"))
+    assert {(r.seq, r.usable) for r in stored.collect()} == {(0, "true"), (1, "false")}
+
+
+def test_stamps_leave_all_other_keys_as_they_are(spark):
+    # Log bodies made up for the test: plain ones, and ones that must be taken apart.
+    bodies = ['{"type":"startup","n":10}', '{"type":"Startup","ts":5}', '{"a":1,"a":2}', '{"o":{"ts":1},"type":"startup"}', '{"t":"a\\"}"}', "{}", '{ "a" :null}', '{"a":"x}","b":"é"}']
+    got = {r.seq: r for r in logs.stamp_and_route(app_logs(spark, list(enumerate(bodies)))).collect()}
+    for i, body in enumerate(bodies):
+        value = json.loads(got[i].value)
+        assert isinstance(value.pop("ts"), int)
+        assert value == {k: v for k, v in json.loads(body).items() if k != "ts"}
+        assert got[i].topic == ("startup" if value.get("type") == "startup" else "event")
+
