@@ -143,6 +143,7 @@ def test_a_batch_leaves_few_files_in_a_folder(spark, tmp_path):
 
 def test_startups_are_stored_without_waiting_for_events(spark, tmp_path):
     # Log bodies made up for the test, including ones without a device id and a broken one.
+    # Log bodies made up for the test.
     bodies = ['{"type":"startup","mid":"a"}', '{"type":"startup"}', '{"type":"event","mid":"a"}', '{"type":"event"}', "ping"]
     base = str(tmp_path)
     app_logs(spark, list(enumerate(bodies))).write.parquet(f"{base}/app_logs.parquet")
@@ -172,3 +173,11 @@ def test_stamps_leave_all_other_keys_as_they_are(spark):
         assert value == {k: v for k, v in json.loads(body).items() if k != "ts"}
         assert got[i].topic == ("startup" if value.get("type") == "startup" else "event")
 
+
+
+def test_only_bodies_that_may_name_a_startup_are_parsed_for_one(spark):
+    # Log bodies made up for the test.
+    bodies = ['{"type":"startup","mid":"a"}', '{"type":"\\u0073tartup","mid":"b"}', '{"type":"event","mid":"startup"}', '{"type":"event","mid":"c"}']
+    found = logs.startups(app_logs(spark, list(enumerate(bodies))))
+    assert {r.mid for r in found.collect()} == {"a", "b"}
+    assert "Contains(body" in found._jdf.queryExecution().optimizedPlan().toString()
