@@ -149,3 +149,17 @@ def test_totals_are_right_after_a_batch_that_failed_halfway(spark, tmp_path, mon
     streams.run_to_end(launch(tables.read_stream_input(spark, f"{tmp_path}/in", "db_changes")))
     totals = {str(r["create_date"]): (r["orders"], r["gmv"]) for r in spark.read.parquet(f"{tmp_path}/gmv").collect()}
     assert totals == {"2024-05-01": (1, 1.0), "2024-05-02": (1, 25.0)}
+
+
+def test_the_sale_join_remembers_only_orders_and_lines(spark, tmp_path):
+    late = NOON + dt.timedelta(days=3)
+    others = [(seq, late, late, "shop", "cart", "ROWDATA", "INSERT", []) for seq in range(10, 40)]
+    spark.createDataFrame([order(1, "1", "5", "2024-05-03 12:00:00"), *others], schemas.INPUT_SCHEMAS["db_changes"]).coalesce(1).write.parquet(f"{tmp_path}/in")
+    raw = tables.read_stream_input(spark, f"{tmp_path}/in", "db_changes")
+    users = lambda sp: sp.createDataFrame([], "id string, birthday string, gender string, user_level string")
+    query = streams.sale_detail_stream(raw, users, f"{tmp_path}/t", f"{tmp_path}/ck", "2024-05-15")
+    streams.run_to_end(query)
+    first, last = query.recentProgress[0], query.recentProgress[-1]
+    assert sum(op["numRowsUpdated"] for op in first["stateOperators"] if op["operatorName"] == "dedupe") == 1
+    # Rows of other tables still show how far the input has come.
+    assert last["eventTime"]["watermark"].startswith("2024-05-05T12:00")
