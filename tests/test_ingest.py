@@ -191,3 +191,9 @@ def test_stamping_reads_only_the_keys_of_plain_bodies(spark):
     ts = [int(T0.timestamp() * 1000) + 1000 * i for i in range(len(bodies))]
     assert values == [{"mid": "a", "n": 1, "ts": ts[0]}, {"mid": "a}", "ts": ts[1]}, None, None, {"mid": "b", "ts": ts[4]}, None, {"ts": ts[6]}]
     assert "MapType(StringType,StringType" not in stamped._jdf.queryExecution().executedPlan().toString()
+
+
+def test_stored_tables_are_packed(spark, tmp_path):
+    sinks.write_partitions(spark.range(3).selectExpr("id", "'a' AS day"), str(tmp_path / "t"), ["day"])
+    files = [p.name for p in (tmp_path / "t").rglob("*.parquet")]
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
