@@ -185,11 +185,11 @@ def test_only_bodies_that_may_name_a_startup_are_parsed_for_one(spark):
 
 def test_stamping_reads_only_the_keys_of_plain_bodies(spark):
     # Log bodies made up for the test, some of them broken.
-    bodies = ['{"mid":"a","n":1}', '{"mid":"a}"}', '{"mid":"a"}}', '{"mid":"a"}x}', '{"mid":"a","mid":"b"}', '{"mid":a}', "{}"]
+    bodies = ['{"mid":"a","n":1}', '{"mid":"a}"}', '{"mid":"a"}}', '{"mid":"a"}x}', '{"mid":"a","mid":"b"}', '{"mid":a}', "{}", '{"mid":"a\tb"}']
     stamped = logs.stamp_and_route(app_logs(spark, list(enumerate(bodies))))
     values = [json.loads(r.value) if r.is_object else None for r in stamped.orderBy("seq").collect()]
     ts = [int(T0.timestamp() * 1000) + 1000 * i for i in range(len(bodies))]
-    assert values == [{"mid": "a", "n": 1, "ts": ts[0]}, {"mid": "a}", "ts": ts[1]}, None, None, {"mid": "b", "ts": ts[4]}, None, {"ts": ts[6]}]
+    assert values == [{"mid": "a", "n": 1, "ts": ts[0]}, {"mid": "a}", "ts": ts[1]}, None, None, {"mid": "b", "ts": ts[4]}, None, {"ts": ts[6]}, None]
     assert "MapType(StringType,StringType" not in stamped._jdf.queryExecution().executedPlan().toString()
 
 
